@@ -159,3 +159,50 @@ def be_long_bytes(n: Column) -> Column:
     hi = F.shiftrightunsigned(n.cast("bigint"), 32)
     lo = n.cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF))
     return F.unhex(F.concat(F.lpad(F.hex(hi), 8, "0"), F.lpad(F.hex(lo), 8, "0")))
+
+
+# ---------------------------------------------------------------- native decoding
+
+
+def _byte_at(payload: Column, pos: int) -> Column:
+    """Byte at 1-based ``pos`` as an int, null past the end."""
+    return F.when(F.octet_length(payload) >= pos,
+                  F.conv(F.hex(F.substring(payload, pos, 1)), 16, 10).cast("int"))
+
+
+def varint_at(payload: Column, pos: int) -> tuple[Column, Column]:
+    """Zig-zag varint starting at 1-based ``pos``: (value, byte length).
+
+    Both are null when the payload ends inside the varint or it runs past
+    ten bytes. Used for the short result records, whose fields sit at fixed
+    positions, so no per-row loop is needed.
+    """
+    b = [_byte_at(payload, pos + i) for i in range(10)]
+    length = F.when(b[0] < 128, F.lit(1))
+    for i in range(1, 10):
+        length = length.when(b[i] < 128, F.lit(i + 1))
+    acc = F.lit(0).cast("bigint")
+    for i in range(10):
+        part = F.shiftleft(b[i].cast("bigint").bitwiseAND(F.lit(127)), 7 * i)
+        acc = acc.bitwiseOR(F.when(length > i, part).otherwise(F.lit(0).cast("bigint")))
+    value = F.shiftrightunsigned(acc, 1).bitwiseXOR(-(acc.bitwiseAND(F.lit(1))))
+    return F.when(length.isNotNull(), value), length
+
+
+def framed_string(payload: Column, expect_id: int) -> Column:
+    """The single string field of a framed record ``{s: string}`` as BINARY.
+
+    Null unless the payload is framed with ``expect_id`` and is consumed exactly.
+    """
+    n, k = varint_at(payload, 6)
+    ok = ((magic_byte(payload) == 0) & (schema_id(payload) == expect_id) & (n >= 0)
+          & (F.octet_length(payload) == F.lit(5) + k + n))
+    return F.when(ok, F.substring(payload, F.lit(6) + k, n.cast("int")))
+
+
+def framed_long(payload: Column, expect_id: int) -> Column:
+    """The single long field of a framed record ``{n: long}``; null unless exact."""
+    n, k = varint_at(payload, 6)
+    ok = ((magic_byte(payload) == 0) & (schema_id(payload) == expect_id)
+          & (F.octet_length(payload) == F.lit(5) + k))
+    return F.when(ok, n)

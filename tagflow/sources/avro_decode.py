@@ -10,12 +10,19 @@ unions, arrays, records) and insists that the body is consumed exactly.
 
 from __future__ import annotations
 
+import sys
+
 import json
 from collections.abc import Callable, Iterator
 from typing import Any
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+# Executors may not have this package installed: ship the code of the
+# functions that run inside tasks with the tasks themselves.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Reader = Callable[[bytes, int], tuple[Any, int]]
 
 
