@@ -287,13 +287,25 @@ def snapshots_by_partition(recs: DataFrame, interval_ms: int = MINUTE_MS) -> Dat
     """
     clocked = with_stream_clock(recs).withColumn("tick_ms", floor_to(F.col("clock_ms"),
                                                                       interval_ms))
-    fires = clocked.groupBy("partition", "tick_ms").agg(F.min("offset").alias("fire_offset"))
-    occ = occurrences(clocked.select("partition", "offset", "tick_ms", "hashtags"),
-                      keep=["partition", "offset", "tick_ms"])
-    per_tick = (occ.join(fires, ["partition", "tick_ms"])
-                .groupBy("partition", "tick_ms", "hashtag")
-                .agg(F.count(F.lit(1)).alias("n"),
-                     F.count(F.when(F.col("offset") == F.col("fire_offset"), 1)).alias("n_fire")))
+    occ = occurrences(clocked.select("partition", "offset", "hashtags"),
+                      keep=["partition", "offset"]).withColumn("n", F.lit(1))
+    return fire_snapshots(clocked.select("partition", "offset", "tick_ms"), occ)
+
+
+def fire_snapshots(ticked: DataFrame, occ: DataFrame) -> DataFrame:
+    """Snapshot rows (partition, tick_ms, hashtag, count) at every fired tick.
+
+    ``ticked`` has one row per record: (partition, offset, tick_ms), tick_ms
+    non-decreasing in offset. ``occ`` has weighted occurrences
+    (partition, offset, hashtag, n). A tick fires at its first record; the
+    snapshot counts every occurrence up to and including that record.
+    """
+    fires = ticked.groupBy("partition", "tick_ms").agg(F.min("offset").alias("fire_offset"))
+    tagged = occ.join(ticked, ["partition", "offset"]).join(fires, ["partition", "tick_ms"])
+    per_tick = tagged.groupBy("partition", "tick_ms", "hashtag").agg(
+        F.sum("n").alias("n"),
+        F.coalesce(F.sum(F.when(F.col("offset") == F.col("fire_offset"), F.col("n"))),
+                   F.lit(0)).alias("n_fire"))
     w = Window.partitionBy("partition", "hashtag").orderBy("tick_ms")
     steps = (per_tick.withColumn("count", F.sum("n").over(w))
              .withColumn("at_fire", F.col("count") - F.col("n") + F.col("n_fire")))
