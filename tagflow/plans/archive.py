@@ -115,13 +115,13 @@ def hashtag_engagement(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def hashtag_counts_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hashtag counts over one record per status id (the earliest delivery)."""
-    kept = earliest_per_status(archive_records(spark, sf_dir, "id", "hashtags"))
+    kept = earliest_per_status(archive_records(spark, sf_dir, "timestamp", "id", "hashtags"))
     return occurrences(kept, keep=[]).groupBy("hashtag").agg(F.count(F.lit(1)).alias("count"))
 
 
 def earliest_per_status(recs: DataFrame) -> DataFrame:
-    """One record per status id: the smallest (ts_ms, partition, offset), with ``copies``."""
-    order = F.struct("ts_ms", "partition", "offset")
+    """One record per status id: the smallest (timestamp, partition, offset), with ``copies``."""
+    order = F.struct("timestamp", "partition", "offset")
     return recs.groupBy("id").agg(
         F.min_by("partition", order).alias("partition"),
         F.min_by("offset", order).alias("offset"),

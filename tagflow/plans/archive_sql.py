@@ -61,7 +61,7 @@ HASHTAG_COUNTS_DEDUP_SQL = ARCHIVE_OCCURRENCES_CTE + """
 , kept AS (
   SELECT partition, "offset" FROM (
     SELECT partition, "offset", row_number() OVER (
-      PARTITION BY id ORDER BY ts_ms, partition, "offset") AS rn FROM rec) WHERE rn = 1
+      PARTITION BY id ORDER BY "timestamp", partition, "offset") AS rn FROM rec) WHERE rn = 1
 )
 SELECT hashtag, count(*) AS "count" FROM tags JOIN kept USING (partition, "offset") GROUP BY 1
 """
