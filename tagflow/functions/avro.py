@@ -170,39 +170,50 @@ def _byte_at(payload: Column, pos: int) -> Column:
                   F.conv(F.hex(F.substring(payload, pos, 1)), 16, 10).cast("int"))
 
 
-def varint_at(payload: Column, pos: int) -> tuple[Column, Column]:
-    """Zig-zag varint starting at 1-based ``pos``: (value, byte length).
-
-    Both are null when the payload ends inside the varint or it runs past
-    ten bytes. Used for the short result records, whose fields sit at fixed
-    positions, so no per-row loop is needed.
+def with_varint(df, payload: str, pos: int, prefix: str):
+    """Add ``{prefix}_len`` and ``{prefix}_val``: the zig-zag varint starting at 1-based
+    ``pos`` of column ``payload`` (both null when the payload ends inside it or
+    it runs past ten bytes).
+
+    The length is computed as its own column first so that the value and the
+    later checks reuse it instead of repeating the byte tests. Used for the
+    short result records, whose fields sit at fixed positions, so no per-row
+    loop is needed.
     """
-    b = [_byte_at(payload, pos + i) for i in range(10)]
+    df = df.withColumn(f"{prefix}_hex", F.hex(F.substring(F.col(payload), pos, 10)))
+    h = F.col(f"{prefix}_hex")
+    b = [F.when(F.length(h) >= 2 * i + 2,
+                F.conv(F.substring(h, 2 * i + 1, 2), 16, 10).cast("int")) for i in range(10)]
     length = F.when(b[0] < 128, F.lit(1))
     for i in range(1, 10):
         length = length.when(b[i] < 128, F.lit(i + 1))
+    df = df.withColumn(f"{prefix}_len", length)
+    n = F.col(f"{prefix}_len")
     acc = F.lit(0).cast("bigint")
     for i in range(10):
         part = F.shiftleft(b[i].cast("bigint").bitwiseAND(F.lit(127)), 7 * i)
-        acc = acc.bitwiseOR(F.when(length > i, part).otherwise(F.lit(0).cast("bigint")))
+        acc = acc.bitwiseOR(F.when(n > i, part).otherwise(F.lit(0).cast("bigint")))
     value = F.shiftrightunsigned(acc, 1).bitwiseXOR(-(acc.bitwiseAND(F.lit(1))))
-    return F.when(length.isNotNull(), value), length
+    return df.withColumn(f"{prefix}_val", F.when(n.isNotNull(), value)).drop(f"{prefix}_hex")
 
 
-def framed_string(payload: Column, expect_id: int) -> Column:
-    """The single string field of a framed record ``{s: string}`` as BINARY.
+def framed_header_ok(payload: Column, expect_id: int) -> Column:
+    return (magic_byte(payload) == 0) & (schema_id(payload) == expect_id)
 
-    Null unless the payload is framed with ``expect_id`` and is consumed exactly.
-    """
-    n, k = varint_at(payload, 6)
-    ok = ((magic_byte(payload) == 0) & (schema_id(payload) == expect_id) & (n >= 0)
-          & (F.octet_length(payload) == F.lit(5) + k + n))
-    return F.when(ok, F.substring(payload, F.lit(6) + k, n.cast("int")))
-
-
-def framed_long(payload: Column, expect_id: int) -> Column:
-    """The single long field of a framed record ``{n: long}``; null unless exact."""
-    n, k = varint_at(payload, 6)
-    ok = ((magic_byte(payload) == 0) & (schema_id(payload) == expect_id)
-          & (F.octet_length(payload) == F.lit(5) + k))
-    return F.when(ok, n)
+
+def framed_string(df, payload: str, expect_id: int, out: str):
+    """Add ``out``: the single string field of a framed record ``{s: string}`` as BINARY,
+    null unless the payload is framed with ``expect_id`` and consumed exactly."""
+    df = with_varint(df, payload, 6, "_s")
+    p, k, n = F.col(payload), F.col("_s_len"), F.col("_s_val")
+    ok = framed_header_ok(p, expect_id) & (n >= 0) & (F.octet_length(p) == F.lit(5) + k + n)
+    return df.withColumn(out, F.when(ok, F.substring(p, F.lit(6) + k, n.cast("int")))) \
+        .drop("_s_len", "_s_val")
+
+
+def framed_long(df, payload: str, expect_id: int, out: str):
+    """Add ``out``: the single long field of a framed record ``{n: long}``; null unless exact."""
+    df = with_varint(df, payload, 6, "_l")
+    p, k = F.col(payload), F.col("_l_len")
+    ok = framed_header_ok(p, expect_id) & (F.octet_length(p) == F.lit(5) + k)
+    return df.withColumn(out, F.when(ok, F.col("_l_val"))).drop("_l_len", "_l_val")

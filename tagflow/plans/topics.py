@@ -54,8 +54,8 @@ def topic_partition_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
         F.min("ts_ms").alias("min_ts_ms"), F.max("ts_ms").alias("max_ts_ms"),
         F.count(F.when(F.col("ts_ms") < F.col("prev_max"), 1)).alias("out_of_order"),
-        F.count(F.when("null_value", 1)).alias("null_values"),
-        F.count(F.when("null_key", 1)).alias("null_keys"),
+        F.count(F.when(F.col("null_value"), 1)).alias("null_values"),
+        F.count(F.when(F.col("null_key"), 1)).alias("null_keys"),
     ).select("topic", "partition", "records", "first_offset", "last_offset",
              (F.col("last_offset") - F.col("first_offset") + 1 - F.col("records"))
              .alias("missing_offsets"),
@@ -74,13 +74,16 @@ def current_counts(records: DataFrame, key_id: int = RESULT_KEY_SCHEMA_ID,
     key, value = F.col("key"), F.col("value")
     is_framed = ((F.octet_length(key) >= 5) & (avro.magic_byte(key) == 0)
                  & (avro.schema_id(key) == key_id))
-    framed_tag = avro.framed_string(key, key_id)
-    tag = F.when(is_framed, framed_tag).otherwise(key)
-    count = F.when(is_framed, avro.framed_long(value, value_id)).otherwise(avro.be_long(value))
-    decoded = records.select(
-        "topic", "partition", "offset", tag.alias("tag_bytes"), count.alias("count"),
+    decoded = avro.framed_string(records.withColumn("is_framed", is_framed), "key", key_id,
+                                 "framed_tag")
+    decoded = avro.framed_long(decoded, "value", value_id, "framed_count")
+    decoded = decoded.select(
+        "topic", "partition", "offset",
+        F.when(F.col("is_framed"), F.col("framed_tag")).otherwise(key).alias("tag_bytes"),
+        F.when(F.col("is_framed"), F.col("framed_count")).otherwise(avro.be_long(value))
+        .alias("count"),
         value.isNull().alias("deleted"),
-        F.when(is_framed, "avro").otherwise("plain").alias("encoding"))
+        F.when(F.col("is_framed"), "avro").otherwise("plain").alias("encoding"))
     usable = decoded.where(F.col("tag_bytes").isNotNull()
                            & (F.col("deleted") | F.col("count").isNotNull()))
     latest = usable.groupBy("topic", "partition", "tag_bytes").agg(

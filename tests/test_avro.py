@@ -49,7 +49,7 @@ def test_union_array_and_frame(spark):
 def test_long_round_trip(spark, n):
     df = spark.range(1).select(F.lit(n).cast("bigint").alias("n"))
     out = df.select(avro.framed(F.struct(F.col("n").alias("count")), TT_VALUE, 4).alias("p"))
-    row = out.select(avro.framed_long(F.col("p"), 4).alias("back"), "p").first()
+    row = avro.framed_long(out, "p", 4, "back").first()
     assert row.back == n
     sid, body = split_frame(bytes(row.p))
     assert sid == 4 and decode_body(compile_reader(TT_VALUE), body) == {"count": n}

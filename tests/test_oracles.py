@@ -4,10 +4,12 @@ import math
 
 import pytest
 
-from tagflow.plans import archive, archive_sql, people, people_sql, tables, tables_sql
+from tagflow.plans import (archive, archive_sql, people, people_sql, tables, tables_sql, topics,
+                           topics_sql)
 
 CASES = []
-for plan_mod, sql_mod in [(archive, archive_sql), (people, people_sql), (tables, tables_sql)]:
+for plan_mod, sql_mod in [(archive, archive_sql), (people, people_sql), (tables, tables_sql),
+                            (topics, topics_sql)]:
     for const in dir(sql_mod):
         if const.endswith("_SQL"):
             CASES.append((const[:-4].lower(), plan_mod, getattr(sql_mod, const)))
