@@ -84,11 +84,14 @@ def current_counts(records: DataFrame, key_id: int = RESULT_KEY_SCHEMA_ID,
         .alias("count"),
         value.isNull().alias("deleted"),
         F.when(F.col("is_framed"), "avro").otherwise("plain").alias("encoding"))
-    usable = decoded.where(F.col("tag_bytes").isNotNull()
-                           & (F.col("deleted") | F.col("count").isNotNull()))
-    latest = usable.groupBy("topic", "partition", "tag_bytes").agg(
-        F.max_by(F.struct("count", "deleted", "encoding", "offset"), "offset").alias("r"))
-    return latest.where(~F.col("r.deleted")).select(
+    # Unusable records are left out inside the aggregate (max_by ignores a null
+    # ordering value) rather than by a filter, which the optimizer would push
+    # below the decoding and so repeat it.
+    usable = F.col("tag_bytes").isNotNull() & (F.col("deleted") | F.col("count").isNotNull())
+    latest = decoded.groupBy("topic", "partition", "tag_bytes").agg(
+        F.max_by(F.struct("count", "deleted", "encoding", "offset"),
+                 F.when(usable, F.col("offset"))).alias("r"))
+    return latest.where(F.col("r").isNotNull() & ~F.col("r.deleted")).select(
         "topic", "partition", F.decode("tag_bytes", "UTF-8").alias("hashtag"),
         F.col("r.count").alias("count"), F.col("r.encoding").alias("encoding"),
         F.col("r.offset").alias("offset"))
