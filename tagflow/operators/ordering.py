@@ -21,10 +21,6 @@ OFFSET_RANGE = 1 << 16
 TIME_RANGE_MS = 1000
 
 
-def _cols(cols: list[str]) -> list[Column]:
-    return [F.col(c) for c in cols]
-
-
 def prefix_max(df: DataFrame, keys: list[str], order: str, value: str,
                before: str = "prev_max", through: str | None = None,
                range_width: int = OFFSET_RANGE) -> DataFrame:

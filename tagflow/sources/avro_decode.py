@@ -10,9 +10,8 @@ unions, arrays, records) and insists that the body is consumed exactly.
 
 from __future__ import annotations
 
-import sys
-
 import json
+import sys
 from collections.abc import Callable, Iterator
 from typing import Any
 

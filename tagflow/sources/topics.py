@@ -9,7 +9,6 @@ key decode completely.
 from __future__ import annotations
 
 import sys
-
 from collections.abc import Iterator
 
 from pyspark import cloudpickle
@@ -31,6 +30,7 @@ ENVELOPE_SCHEMA = T.StructType([
 
 TWEET_RECORD = "tweet.value.avro.tweet"
 TWEET_KEY_SCHEMA_ID = 1
+# Validation reasons, in the order the checks apply.
 REASONS = ["null_value", "too_short", "bad_magic", "unknown_schema", "wrong_record", "bad_body",
            "bad_key"]
 
