@@ -5,11 +5,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from tagflow.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    from tagflow.session import build_session
+
     session = build_session("local[4]", "tagflow-tests", 8)
     if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
         # Tests choose their own checkpoint folder only where none is configured.
