@@ -89,26 +89,33 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
 
 
 def components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Connected components of an undirected graph by smallest-label propagation.
+    """Connected components of an undirected graph by alternating star contraction.
 
-    ``vertices`` has ``id``; ``edges`` has (a, b). Each round every vertex
-    takes the smallest label among itself and its neighbours; the loop ends
-    when no label changes. Returns (id, component) with the component's
-    smallest id as its label.
+    ``vertices`` has ``id``; ``edges`` has (a, b). Each round first links the larger
+    neighbours of every vertex to the smallest one it knows, then its smaller
+    neighbours, which halves long paths instead of walking along them. It ends when
+    every vertex is linked to the smallest id of its component alone. Minima are
+    combined before they are shuffled and stored before they are joined, so the many
+    links of a hub can be split over tasks. Returns (id, component).
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"),
-                                                           F.col("a").alias("b")))
-    both = _cut(both.distinct())
-    labels = _cut(vertices.select("id", F.col("id").alias("label")))
+    links = _cut(edges.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
+                 .where("hi <> lo").distinct())
+    seen = None
     while True:
-        offered = (both.join(labels.withColumnRenamed("id", "a"), "a")
-                   .groupBy(F.col("b").alias("id")).agg(F.min("label").alias("offer")))
-        nxt = labels.join(offered, "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce("offer", "label") < F.col("label")).alias("changed"))
-        nxt = _cut(nxt)
-        changed = nxt.where("changed").limit(1).count()
-        labels = nxt.drop("changed")
-        if not changed:
+        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first()
+        if state == seen or not state[0]:
             break
-    return labels.select("id", F.col("label").alias("component"))
+        seen = state
+        links = _cut(links.join(_smallest(links, "lo"), "lo", "left")
+                     .select("hi", F.coalesce("least", "lo").alias("lo")).distinct())
+        pairs = links.join(_smallest(links, "hi"), "hi").select(F.explode(F.array(
+            F.struct(F.col("hi"), F.col("least").alias("lo")),
+            F.struct(F.col("lo").alias("hi"), F.col("least").alias("lo")))).alias("link"))
+        links = _cut(pairs.select("link.*").where("hi <> lo").distinct())
+    return (vertices.join(links.withColumnRenamed("hi", "id"), "id", "left")
+            .select("id", F.coalesce("lo", "id").alias("component")))
+
+
+def _smallest(links: DataFrame, name: str) -> DataFrame:
+    """The smallest neighbour below each vertex, with the vertex in column ``name``."""
+    return _cut(links.groupBy(F.col("hi").alias(name)).agg(F.min("lo").alias("least")))
