@@ -18,14 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.llm.tables import utf8
+from tagflow.llm.tables import small_batches, utf8
 from tagflow.session import checkpoint_root
 from tagflow.sources.tables import read_table
 
 WINDOW = 13
 SLACK = 2
 GAP = 64                    # free positions around each text, more than any window and slack
-BLOCK_WORDS = 1 << 20       # a block closes once it holds this many
+BLOCK_WORDS = 1 << 18       # a block closes once it holds this many
 QUERY_WINDOWS = 1 << 18     # phrases sent to the tasks at once
 CANDIDATES = 1 << 21        # positions tried at once
 # Letters a-z, digits and everything beyond ASCII make words; A-Z are lower-cased.
@@ -54,7 +54,9 @@ def _index_block(ids: list, texts: list[list[bytes]]) -> dict:
 
 
 def build_index(docs: DataFrame) -> DataFrame:
-    """Positional index of all texts: a row for each block of about a million words."""
+    """Positional index of all texts: a row for each block of about ``BLOCK_WORDS`` words."""
+    small_batches(docs.sparkSession)
+
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.schema([("ids", pa.list_(pa.int64()))]
                          + [(c, pa.binary()) for c in ("starts", "sizes", "terms", "counts", "places")])

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tagflow.llm.tables import fold, utf8
+from tagflow.llm.tables import fold, small_batches, utf8
 from tagflow.sources.tables import read_table
 
 CHAIN = 64
@@ -122,6 +122,8 @@ class Tagger:
 
 def training_chains(docs: DataFrame, most: int = TRAINING_CHAINS) -> list[tuple[str, str]]:
     """At most ``most`` (lang, words) chains out of all whole texts, the same on every run."""
+    small_batches(docs.sparkSession)
+
     @F.arrow_udf("array<string>")
     def cut(texts: pa.Array) -> pa.Array:
         out = []
@@ -198,6 +200,7 @@ def identify(docs: DataFrame, tagger: Tagger) -> DataFrame:
     and those without letters are ``und`` with score 0, as is every text if the tagger
     has learned no language.
     """
+    small_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(tagger)
 
     @F.arrow_udf(GUESS_TYPE)

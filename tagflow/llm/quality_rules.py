@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from tagflow.llm.tables import stable_sample, utf8
+from tagflow.llm.tables import small_batches, stable_sample, utf8
 from tagflow.sources.tables import read_table
 
 SYMBOLS = b"#*$%&|<>"
@@ -193,6 +193,7 @@ def rules_from_labels(docs: DataFrame, labels: DataFrame,
 
     ``labels`` has (doc_id, quality), 0 for bad; rows with a null in either are not used.
     """
+    small_batches(docs.sparkSession)
     sample = stable_sample(labels.where("doc_id is not null and quality is not null")
                            .select("doc_id", "quality"), training_rows)
     # The sample has a fixed largest size, so it can be sent to every task.
@@ -210,6 +211,7 @@ def judge(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     Returns (doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, kept). Null and empty texts have no words and fail.
     """
+    small_batches(docs.sparkSession)
     s = F.col("s")
     return (docs.select("doc_id", statistics(utf8()).alias("s"))
             .select("doc_id", *[s[c].alias(c) for c in COUNTS], base_failed(s).alias("base_failed"),

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from tagflow.llm.tables import utf8
+from tagflow.llm.tables import small_batches, utf8
 from tagflow.sources.tables import read_table
 
 KINDS = ["assign", "access", "hex", "entropy"]  # in the order in which equal starts are listed
@@ -122,6 +122,7 @@ def scan(docs: DataFrame) -> DataFrame:
 
     Offsets count code points, ends exclusive. Null and empty texts have none.
     """
+    small_batches(docs.sparkSession)
     return docs.select("doc_id", secret_spans(utf8()).alias("secrets"))
 
 
@@ -149,6 +150,8 @@ def redact(docs: DataFrame) -> DataFrame:
 
     ``n_chars``, where there is such a column, follows the new length.
     """
+    small_batches(docs.sparkSession)
+
     @F.arrow_udf("string")
     def clean(texts: pa.Array) -> pa.Array:
         return pa.array([None if t is None else redacted(t) for t in texts.to_pylist()],

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tagflow.llm.tables import utf8
+from tagflow.llm.tables import small_batches, utf8
 from tagflow.operators.graph import components
 from tagflow.session import checkpoint_root
 from tagflow.sources.tables import read_table
@@ -141,8 +141,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     form a group like any other. A row without doc_id takes its group's id,
     which is null only if no row of the group has one.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
+    small_batches(docs.sparkSession)
+    checkpoint_root(docs.sparkSession)
     prints = docs.select("doc_id", fingerprint_column(utf8(), shingle_words).alias("fp"))
     prints = prints.checkpoint()
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("id")).checkpoint()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -11,6 +11,16 @@ def utf8(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let the session hand texts to Python workers a few megabytes at a time.
+
+    The default of ten thousand rows suits numbers; of long texts, every worker and
+    its executor would each hold a large copy.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+
+
 def fold(modulus: int, column: str = "doc_id") -> Column:
     """A stable fold number of a row: the CRC-32 of its id's text, modulo ``modulus``."""
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % modulus

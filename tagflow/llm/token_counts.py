@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tagflow.llm.tables import utf8
+from tagflow.llm.tables import small_batches, utf8
 from tagflow.sources.tables import read_table
 
 REMEMBERED_PIECES = 1 << 19
@@ -124,6 +124,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> Dat
     ``limit`` tokens. The file is read once, where the query is planned, and its
     text travels with the tasks.
     """
+    small_batches(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
 

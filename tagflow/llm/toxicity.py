@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.llm.tables import fold, stable_sample, utf8
+from tagflow.llm.tables import fold, small_batches, stable_sample, utf8
 from tagflow.sources.tables import read_table
 
 # Closed-class words in English, German, French and Spanish.
@@ -173,6 +173,7 @@ def learn(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
     quarters of the sample teach the lexicon, the rest the weights. Without toxic
     examples the model knows only the fixed words.
     """
+    small_batches(docs.sparkSession)
     sample = stable_sample(labels.where("doc_id is not null and toxic is not null")
                            .select("doc_id", F.col("toxic").cast("int")), training_rows)
     # The sample has a fixed largest size, so it can be sent to every task.
@@ -200,6 +201,7 @@ def learn(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
 
 def score_column(spark: SparkSession, model: Model) -> Column:
     """Score of column ``text``, from 0 to 1; null and empty texts get that of a text without matches."""
+    small_batches(spark)
     sent = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
