@@ -20,7 +20,7 @@ from tagflow.sources.tables import read_table
 SCHEDULES = [(1.5, 0.5), (2.0, 2.0), (2.0, 4.0)]
 MAX_PASSES = 3
 # Documents of a source that one task puts in order.
-CHUNK_ROWS = 50_000
+CHUNK_ROWS = 1_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
