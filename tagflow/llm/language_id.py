@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tagflow.llm.tables import fold, small_batches, utf8
+from tagflow.llm.tables import fold, small_batches, stable_sample, utf8
 from tagflow.sources.tables import read_table
 
 CHAIN = 64
@@ -31,15 +31,41 @@ UNKNOWN = "und"
 
 
 def letters(piece: bytes) -> str:
-    return "".join(c for c in piece.decode("utf-8", "replace").lower() if c.isalpha())
+    word = piece.decode("utf-8", "replace").lower()
+    return word if word.isalpha() else "".join(filter(str.isalpha, word))
 
 
-def features(word: str) -> np.ndarray:
-    """Hashed features of a word in lower case: itself, affixes and inner n-grams."""
-    marked = f"^{word}$"
-    grams = [marked[i:i + n] for n in (2, 3) for i in range(len(marked) - n + 1)]
-    affixes = [f"<{word[:n]}" for n in (2, 3)] + [f"{word[-n:]}>" for n in (2, 3)]
-    return np.array([crc32(f.encode()) % SLOTS for f in [f"={word}", *affixes, *grams]], np.int64)
+def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed features of words in lower case, as two arrays (slot, word number).
+
+    Each word has itself, its first and last two and three letters, and all its
+    bigrams and trigrams with marks at both ends. All words are hashed at once.
+    """
+    codes = np.frombuffer("".join(f"^{w}$" for w in words).encode("utf-32-le"), "<u4").astype(np.uint64)
+    sizes = np.array([len(w) + 2 for w in words], np.int64)
+    ends = np.cumsum(sizes)
+    owner = np.repeat(np.arange(len(words)), sizes)
+    left = np.repeat(ends, sizes) - np.arange(len(codes))  # characters from here to the word's end
+    slots, owners = [np.array([crc32(w.encode()) % SLOTS for w in words], np.int64)], [np.arange(len(words))]
+
+    def add(at: np.ndarray, size: int, kind: int) -> None:
+        mixed = np.full(len(at), kind, np.uint64)
+        for k in range(size):
+            mixed = (mixed ^ codes[at + k]) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(29)
+        slots.append((mixed % np.uint64(SLOTS)).astype(np.int64))
+        owners.append(owner[at])
+
+    for size in (2, 3):
+        add(np.flatnonzero(left >= size), size, 1)
+        long = sizes >= size + 2
+        add((ends - sizes + 1)[long], size, 2)
+        add((ends - 1 - size)[long], size, 3)
+    return np.concatenate(slots), np.concatenate(owners)
+
+
+def word_scores(weights: np.ndarray, slots: np.ndarray, owner: np.ndarray, words: int) -> np.ndarray:
+    return np.stack([np.bincount(owner, w[slots], words) for w in weights.T], axis=1)
 
 
 def forward_backward(scores: np.ndarray, moves: np.ndarray, sizes: np.ndarray
@@ -52,6 +78,7 @@ def forward_backward(scores: np.ndarray, moves: np.ndarray, sizes: np.ndarray
     """
     chains, length, labels = scores.shape
     here = np.arange(length)[None, :, None] < sizes[:, None, None]
+    scores = scores.astype(np.float64)
     local = np.where(here, np.exp(scores - scores.max(axis=2, keepdims=True)), 1.0)
     step = np.exp(moves)
     ahead = np.empty_like(local)
@@ -80,30 +107,29 @@ class Tagger:
     weights: np.ndarray
     moves: np.ndarray
     known: dict[bytes, int] = field(default_factory=dict, repr=False)
-    rows: list[np.ndarray] = field(default_factory=list, repr=False)
+    scores: np.ndarray | None = field(default=None, repr=False)
 
-    def _row(self, piece: bytes) -> int:
-        """Number of the piece's scores; 0 for pieces without letters."""
-        word = letters(piece)
-        if word:
-            self.rows.append(self.weights[features(word)].sum(axis=0))
-        return len(self.rows) - 1 if word else 0
+    def _learn(self, pieces: list[bytes]) -> None:
+        """Give each piece the row of its scores; row 0 stands for pieces without letters."""
+        words = [letters(p) for p in pieces]
+        row = {w: k for k, w in enumerate(dict.fromkeys(w for w in words if w), len(self.scores))}
+        if row:
+            new = word_scores(self.weights, *features(list(row)), len(row))
+            self.scores = np.concatenate([self.scores, new.astype(np.float32)])
+        self.known.update((p, row.get(w, 0)) for p, w in zip(pieces, words))
 
     def shares(self, texts: list[bytes]) -> np.ndarray:
         """Share of each language in each text; all zero if it has no letter."""
-        if len(self.known) > REMEMBERED_WORDS or not self.rows:
+        if self.scores is None or len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-            self.rows = [np.zeros(len(self.languages))]
+            self.scores = np.zeros((1, len(self.languages)), np.float32)
+        split = [text.split() for text in texts]
+        new = {p for pieces in split for p in pieces if p not in self.known}
+        if new:
+            self._learn(list(new))
         ids, owner = [], []
-        for k, text in enumerate(texts):
-            pieces = text.split()
-            found = list(map(self.known.get, pieces))
-            if None in found:
-                for p, n in zip(pieces, found):
-                    if n is None and p not in self.known:
-                        self.known[p] = self._row(p)
-                found = list(map(self.known.__getitem__, pieces))
-            own = np.array(found, np.int64)
+        for k, pieces in enumerate(split):
+            own = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
             ids.append(own[own > 0])
             owner.append(np.full((len(ids[-1]) + CHAIN - 1) // CHAIN, k))
         total = np.zeros((len(texts), len(self.languages)))
@@ -112,16 +138,18 @@ class Tagger:
             sizes = np.concatenate([np.minimum(CHAIN, len(i) - np.arange(0, len(i), CHAIN)) for i in ids])
             padded = np.zeros((len(owner), CHAIN), np.int64)
             padded[np.arange(CHAIN) < sizes[:, None]] = np.concatenate(ids)
-            scores = np.stack(self.rows)
             for at in range(0, len(owner), 4096):
                 part = slice(at, at + 4096)
-                post, _ = forward_backward(scores[padded[part]], self.moves, sizes[part])
+                post, _ = forward_backward(self.scores[padded[part]], self.moves, sizes[part])
                 np.add.at(total, owner[part], post.sum(axis=1))
         return total / np.maximum(total.sum(axis=1, keepdims=True), 1e-300)
 
 
 def training_chains(docs: DataFrame, most: int = TRAINING_CHAINS) -> list[tuple[str, str]]:
-    """At most ``most`` (lang, words) chains out of all whole texts, the same on every run."""
+    """At most ``most`` (lang, words) chains from as many labelled documents, the same on every run.
+
+    The documents are drawn by id and read as a whole; of their chains, some are drawn again.
+    """
     small_batches(docs.sparkSession)
 
     @F.arrow_udf("array<string>")
@@ -132,7 +160,9 @@ def training_chains(docs: DataFrame, most: int = TRAINING_CHAINS) -> list[tuple[
             out.append([" ".join(words[i:i + CHAIN]) for i in range(0, len(words), CHAIN)])
         return pa.array(out, pa.list_(pa.string()))
 
-    chains = (docs.where(F.col("lang").isNotNull())
+    # The sample has a fixed largest size, so it can be sent to every task.
+    drawn = stable_sample(docs.where("lang is not null and doc_id is not null").select("doc_id"), most).distinct()
+    chains = (docs.where("lang is not null").select("doc_id", "lang", "text").join(F.broadcast(drawn), "doc_id")
               .select("doc_id", "lang", F.posexplode(cut(utf8())).alias("part", "words")))
     luck = F.xxhash64("doc_id", "part", F.lit("chains"))
     return [(r[0], r[1]) for r in chains.select("lang", "words", luck.alias("luck"))
@@ -151,10 +181,9 @@ def train(chains: list[tuple[str, str]], rounds: int = 3, at_once: int = 128, ra
     if len(languages) < 2:
         return Tagger(languages, weights, moves)
     luck = np.random.default_rng(0)
-    seen: dict[str, np.ndarray] = {}
-    for word in {w for _, words in chains for w in words.split()}:
-        seen[word] = features(word)
-    texts = [[seen[w] for w in words.split()] for _, words in chains]
+    vocabulary: dict[str, int] = {}
+    texts = [[vocabulary.setdefault(w, len(vocabulary)) for w in words.split()] for _, words in chains]
+    slots, owner = features(list(vocabulary))
     labels = [[number[lang]] * len(t) for (lang, _), t in zip(chains, texts)]
     for k in range(0, len(chains) - 1, 2):
         a, b = len(texts[k]) // 2, len(texts[k + 1]) // 2
@@ -165,24 +194,20 @@ def train(chains: list[tuple[str, str]], rounds: int = 3, at_once: int = 128, ra
         for at in range(0, len(order), at_once):
             batch = order[at:at + at_once]
             sizes = np.array([len(texts[k]) for k in batch])
-            flat = [f for k in batch for f in texts[k]]
+            flat = np.concatenate([texts[k] for k in batch])
             gold = np.concatenate([labels[k] for k in batch])
-            counts = np.array([len(f) for f in flat])
-            slots = np.concatenate(flat)
-            sums = np.add.reduceat(weights[slots], np.cumsum(counts) - counts, axis=0)
             inside = np.arange(sizes.max()) < sizes[:, None]
             scores = np.zeros((*inside.shape, len(languages)))
-            scores[inside] = sums
+            scores[inside] = word_scores(weights, slots, owner, len(vocabulary))[flat]
             post, expected = forward_backward(scores, moves, sizes)
             error = -post[inside]
             error[np.arange(len(gold)), gold] += 1
             starts = np.r_[True, np.repeat(batch, sizes)[1:] != np.repeat(batch, sizes)[:-1]]
             real = np.zeros(moves.shape)
             np.add.at(real, (gold[:-1][~starts[1:]], gold[1:][~starts[1:]]), 1)
-            slope = np.zeros(weights.shape)
-            spread = np.repeat(np.arange(len(flat)), counts)
+            slope = np.empty(weights.shape)
             for k in range(len(languages)):
-                slope[:, k] = np.bincount(slots, error[spread, k], SLOTS)
+                slope[:, k] = np.bincount(slots, np.bincount(flat, error[:, k], len(vocabulary))[owner], SLOTS)
             history += slope ** 2
             weights += rate * slope / np.sqrt(history)
             moved += (real - expected) ** 2
