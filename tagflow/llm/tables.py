@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+PACKAGE_FOLDER = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 
 def utf8(column: str = "text") -> Column:
     """A text column as UTF-8 bytes, null as empty, ready for Arrow batches."""
@@ -15,8 +19,12 @@ def small_batches(spark: SparkSession) -> None:
     """Let the session hand texts to Python workers a few megabytes at a time.
 
     The default of ten thousand rows suits numbers; of long texts, every worker and
-    its executor would each hold a large copy.
+    its executor would each hold a large copy. Workers also get the folder that this
+    package was imported from, so that a session on one machine finds it from anywhere.
     """
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if PACKAGE_FOLDER not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, PACKAGE_FOLDER]))
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
 
