@@ -47,13 +47,14 @@ def chain_roots(parents: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tol: float = 1e-12, check_every: int = 5, max_rounds: int = 1000) -> DataFrame:
+             tol: float = 1e-12, check_every: int = 5) -> DataFrame:
     """PageRank with weighted links and dangling mass spread evenly.
 
     ``nodes`` has ``id``; ``edges`` has (src, dst, w) with w > 0. Solves
     rank(v) = (1-d)/N + d * (sum_a rank(a) w(a,v)/W(a) + S/N), S being the
     rank held by nodes without out-links, by power iteration until the
-    L1 change over ``check_every`` rounds falls below ``tol``. Returns (id, rank).
+    L1 change over ``check_every`` rounds falls below ``tol``, or stops falling
+    because only rounding is left. Returns (id, rank).
     """
     n = nodes.count()
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_total"))
@@ -62,7 +63,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     base = nodes.join(out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out")),
                       "id", "left").select("id", F.col("has_out").isNull().alias("dangling"))
     ranks = _cut(base.withColumn("rank", F.lit(1.0 / n)))
-    rounds = 0
+    rounds, last = 0, float("inf")
     prev = ranks
     while True:
         # ``ranks`` is a checkpointed table here, so the dangling-mass scalar
@@ -78,13 +79,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
              + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling_mass / F.lit(n)))
             .alias("rank")))
         rounds += 1
-        if rounds % check_every and rounds < max_rounds:
+        if rounds % check_every:
             continue
         delta = (ranks.join(prev.select("id", F.col("rank").alias("old")), "id")
                  .select(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
         prev = ranks
-        if delta < tol or rounds >= max_rounds:
+        if delta is None or delta < tol or delta >= last:
             break
+        last = delta
     return ranks.select("id", "rank")
 
 

@@ -77,9 +77,11 @@ def current_counts(records: DataFrame, key_id: int = RESULT_KEY_SCHEMA_ID,
     decoded = avro.framed_string(records.withColumn("is_framed", is_framed), "key", key_id,
                                  "framed_tag")
     decoded = avro.framed_long(decoded, "value", value_id, "framed_count")
+    tag = F.when(F.col("is_framed"), F.col("framed_tag")).otherwise(key)
     decoded = decoded.select(
         "topic", "partition", "offset",
-        F.when(F.col("is_framed"), F.col("framed_tag")).otherwise(key).alias("tag_bytes"),
+        # Keys that are no UTF-8 text name no hashtag.
+        F.try_validate_utf8(tag.cast("string")).cast("binary").alias("tag_bytes"),
         F.when(F.col("is_framed"), F.col("framed_count")).otherwise(avro.be_long(value))
         .alias("count"),
         value.isNull().alias("deleted"),

@@ -127,17 +127,13 @@ def split_frame(payload: bytes | None) -> tuple[int | None, bytes | None]:
 # ---------------------------------------------------------------- registry
 
 
-def load_registry(df: DataFrame, max_rows: int = 10_000) -> dict[int, dict]:
+def load_registry(df: DataFrame) -> dict[int, dict]:
     """Writer schemas by id from a registry table (subject, schema_id, full_name, schema_json).
 
-    The registry is configuration, a handful of rows; it is read once on the
-    driver so each decoding task can compile its readers. More than
-    ``max_rows`` rows means the table is not a registry, and is refused.
+    The registry is configuration; each schema is read once on the driver, one
+    partition at a time, so each decoding task can compile its readers.
     """
-    rows = (df.select("schema_id", "full_name", "schema_json")
-            .dropDuplicates(["schema_id"]).limit(max_rows + 1).collect())
-    if len(rows) > max_rows:
-        raise ValueError("schema registry is unexpectedly large")
+    rows = df.select("schema_id", "full_name", "schema_json").dropDuplicates(["schema_id"]).toLocalIterator()
     return {int(r.schema_id): {"full_name": r.full_name, "schema": json.loads(r.schema_json)}
             for r in rows}
 

@@ -53,7 +53,7 @@ def header_reason(df: DataFrame, registry: dict[int, dict], record: str = TWEET_
 
 
 def _check_batches(batches: Iterator, registry: dict[int, dict], key_id: int,
-                   out_fields: list[str] | None, arrow_type, fail_fast: bool) -> Iterator:
+                   out_fields: list[str] | None, arrow_type, fail_fast: bool, check_key: bool) -> Iterator:
     import pyarrow as pa
 
     readers = {sid: compile_reader(r["schema"]) for sid, r in registry.items()}
@@ -72,7 +72,7 @@ def _check_batches(batches: Iterator, registry: dict[int, dict], key_id: int,
                     tweet = decode_body(readers[sid], body)
                 except AvroError:
                     r = "bad_body"
-            if r is None and k is not None:
+            if check_key and r is None and k is not None:
                 ksid, kbody = split_frame(k)
                 try:
                     if ksid != key_id or key_reader is None:
@@ -95,13 +95,15 @@ def _check_batches(batches: Iterator, registry: dict[int, dict], key_id: int,
 
 
 def validate_tweets(df: DataFrame, registry: dict[int, dict], fields: list[str] | None = None,
-                    key_id: int = TWEET_KEY_SCHEMA_ID, fail_fast: bool = False) -> DataFrame:
+                    key_id: int = TWEET_KEY_SCHEMA_ID, fail_fast: bool = False,
+                    check_key: bool = True) -> DataFrame:
     """Add ``reason`` (null when valid) and the decoded ``tweet`` to tweet topic records.
 
     Reasons, first failing check wins: null_value, too_short, bad_magic,
     unknown_schema, wrong_record, bad_body, bad_key (a null key is valid).
     ``fields`` limits the decoded struct to the listed tweet fields. With
-    ``fail_fast`` the job stops at the first bad record instead.
+    ``fail_fast`` the job stops at the first bad record instead. Without
+    ``check_key`` a record is judged by its value alone, as the count jobs do.
     """
     from pyspark.sql.pandas.types import to_arrow_type
 
@@ -114,9 +116,10 @@ def validate_tweets(df: DataFrame, registry: dict[int, dict], fields: list[str]
                                  T.StructField("tweet", tweet_type)])
     arrow_type = to_arrow_type(tweet_type)
     return checked.mapInArrow(
-        lambda it: _check_batches(it, registry, key_id, fields, arrow_type, fail_fast), out_schema)
+        lambda it: _check_batches(it, registry, key_id, fields, arrow_type, fail_fast, check_key),
+        out_schema)
 
 
 def valid_tweets(df: DataFrame, registry: dict[int, dict], fields: list[str]) -> DataFrame:
-    """Valid tweet records only, with the listed tweet fields decoded into ``tweet``."""
-    return validate_tweets(df, registry, fields).where(F.col("reason").isNull()).drop("reason")
+    """Records with a valid tweet as value, its listed fields decoded into ``tweet``."""
+    return validate_tweets(df, registry, fields, check_key=False).where(F.col("reason").isNull()).drop("reason")

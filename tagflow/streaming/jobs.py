@@ -32,6 +32,8 @@ from tagflow.sources.topics import ENVELOPE_SCHEMA, valid_tweets, validate_tweet
 
 RESULT_KEY_ID = 3
 RESULT_VALUE_ID = 4
+# Step under which rankings of windows that are not final are kept; no batch has it.
+STILL_OPEN_STEP = -1
 
 
 def stream_files(spark: SparkSession, path: str, schema: T.StructType,
@@ -126,7 +128,7 @@ def start_running_counts(spark: SparkSession, topic_path: str, registry: dict[in
 def start_quarantine(spark: SparkSession, topic_path: str, registry: dict[int, dict],
                      out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Write every invalid tweet topic record with the reason it failed."""
-    checked = validate_tweets(topic_stream(spark, topic_path), registry, fields=[])
+    checked = validate_tweets(topic_stream(spark, topic_path), registry, fields=[], check_key=False)
     bad = checked.where(F.col("reason").isNotNull()).drop("tweet")
     return (bad.writeStream.format("parquet").option("path", out_dir)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
@@ -178,13 +180,27 @@ def _valid_batch(batch: DataFrame, registry: dict[int, dict], quarantine: Partit
                  batch_id: int) -> DataFrame:
     """Valid records of a micro-batch as (partition, offset, ts_ms, hashtags); the rest
     are written to the quarantine with their reason."""
-    checked = validate_tweets(batch, registry, ["hashtags"])
+    checked = validate_tweets(batch, registry, ["hashtags"], check_key=False)
     quarantine.write(checked.where(F.col("reason").isNotNull()).drop("tweet"), batch_id)
     return checked.where(F.col("reason").isNull()).select(
         "partition", "offset", epoch_ms(F.col("timestamp")).alias("ts_ms"),
         F.col("tweet.hashtags").alias("hashtags"))
 
 
+def _final_before(clocked: DataFrame, partitions: int | None, grace_ms: int) -> int | None:
+    """Windows ending at or before this time can take no further record; None if there are none yet.
+
+    A partition that has not been seen has no stream time, so whatever it brings first
+    is accepted. Nothing is final until all ``partitions`` of the topic have been seen;
+    without their number, nothing ever is.
+    """
+    if partitions is None:
+        return None
+    clocks = clocked.groupBy("partition").agg(F.max("clock_ms").alias("c"))
+    seen, slowest = clocks.select(F.count("*"), F.min("c")).first()
+    return slowest - grace_ms if seen >= partitions else None
+
+
 def _merge_counts(prev: DataFrame | None, delta: DataFrame, keys: list[str]) -> DataFrame:
     """Add per-key ``n`` to the previous ``count`` table; ``changed`` marks touched keys."""
     d = delta.select(*keys, "n")
@@ -200,12 +216,14 @@ def _merge_counts(prev: DataFrame | None, delta: DataFrame, keys: list[str]) ->
 def start_windowed_counts(spark: SparkSession, topic_path: str, registry: dict[int, dict],
                           out_dir: str, checkpoint: str, window_ms: int = 30_000,
                           grace_ms: int = 86_400_000 - 30_000, accumulate: bool = False,
+                          partitions: int | None = None,
                           trigger: dict | None = None, label: str = "KTable",
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Hashtag counts per tumbling window with a grace period, published without bounds.
 
-    Open windows are kept in a keyed table until every partition's stream time
-    has passed their grace period. With ``accumulate`` every emitted window
+    Open windows are kept in a keyed table until the stream time of all
+    ``partitions`` of the topic has passed their grace period; without that number
+    they are kept for good, as a new partition may still add to them. With ``accumulate`` every emitted window
     count is also added into a per-hashtag running total (kept in its own
     table and published instead of the window counts): a window that grows
     from c by m occurrences adds m*c + m(m+1)/2.
@@ -242,11 +260,9 @@ def start_windowed_counts(spark: SparkSession, topic_path: str, registry: dict[i
         log.write(updates.withColumn("key", result_key(F.col("hashtag"), registry))
                   .withColumn("value", result_value(F.col("count"), registry)), batch_id)
         console.write(labelled_lines(updates, label), batch_id)
-        # A window is closed once every partition's stream time is past its grace.
-        horizon = clocked.groupBy("partition").agg(F.max("clock_ms").alias("c")) \
-            .select(F.min("c")).scalar()
-        still_open = merged.where(F.col("window_start_ms") + F.lit(window_ms)
-                                  > horizon - F.lit(grace_ms))
+        final = _final_before(clocked, partitions, grace_ms)
+        still_open = merged if final is None else merged.where(
+            F.col("window_start_ms") + F.lit(window_ms) > final)
         windows.commit(still_open.select("window_start_ms", "hashtag", "count"), batch_id)
         clock.commit(clocked, batch_id)
         merged.unpersist()
@@ -311,12 +327,13 @@ def start_partition_snapshots(spark: SparkSession, topic_path: str, registry: di
 def start_trending(spark: SparkSession, topic_path: str, registry: dict[int, dict],
                    out_dir: str, checkpoint: str, window_ms: int = 60_000,
                    grace_ms: int = 86_400_000 - 60_000, limit: int = 10,
+                   partitions: int | None = None,
                    trigger: dict | None = None,
                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Top hashtags of each window, published once the window is final.
 
-    A window is final when every partition's stream time has passed its
-    grace period; its counts can no longer change, so its ranking is
+    A window is final when the stream time of all ``partitions`` of the topic has
+    passed its grace period; its counts can no longer change, so its ranking is
     written once. ``flush_trending`` ranks the windows still open when a
     bounded input has ended.
     """
@@ -336,9 +353,9 @@ def start_trending(spark: SparkSession, topic_path: str, registry: dict[int, dic
                  .agg(F.count(F.lit(1)).alias("n")))
         merged = _merge_counts(windows.read(before=batch_id), delta,
                                ["window_start_ms", "hashtag"]).persist()
-        horizon = clocked.groupBy("partition").agg(F.max("clock_ms").alias("c")) \
-            .select(F.min("c")).scalar()
-        final = F.col("window_start_ms") + F.lit(window_ms) <= horizon - F.lit(grace_ms)
+        limit_ms = _final_before(clocked, partitions, grace_ms)
+        final = F.lit(False) if limit_ms is None else (
+            F.col("window_start_ms") + F.lit(window_ms) <= limit_ms)
         log.write(top_n(merged.where(final), ["window_start_ms"], limit)
                   .select("window_start_ms", "rank", "hashtag", "count"), batch_id)
         windows.commit(merged.where(~final).select("window_start_ms", "hashtag", "count"),
@@ -353,17 +370,17 @@ def start_trending(spark: SparkSession, topic_path: str, registry: dict[int, dic
 
 
 def flush_trending(spark: SparkSession, out_dir: str, limit: int = 10) -> None:
-    """Rank the windows still open after a bounded input has been read completely."""
-    windows = VersionedTable(spark, f"{out_dir}/state/windows")
-    versions = windows.versions()
-    if not versions:
+    """Rank the windows still open after a bounded input has been read completely.
+
+    The rankings go to a step of their own, which every call writes anew: if more
+    input follows, the next call corrects them, and no window is ranked twice.
+    """
+    remaining = VersionedTable(spark, f"{out_dir}/state/windows").read()
+    if remaining is None:
         return
-    last = versions[-1]
-    remaining = windows.read()
     PartitionedLog(spark, f"{out_dir}/rankings").write(
         top_n(remaining, ["window_start_ms"], limit)
-        .select("window_start_ms", "rank", "hashtag", "count"), last + 1)
-    windows.commit(remaining.limit(0), last + 1)
+        .select("window_start_ms", "rank", "hashtag", "count"), STILL_OPEN_STEP)
 
 
 # ------------------------------------------------------------ copies and upserts

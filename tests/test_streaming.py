@@ -63,3 +63,51 @@ def test_running_counts_batches(spark, sf_dir, split_topic, tmp_path):
     assert got == want
     lines = spark.read.parquet(f"{out}/console").first().line
     assert lines.startswith("[KTable]: ")
+
+
+def _made_up_record(spark, registry, tag, partition, offset, ms, key=b"\x00\x00"):
+    """One tweet record with a single hashtag and, by default, an unreadable key; all made up."""
+    from tagflow.functions import avro
+
+    schema = registry[2]["schema"]
+    fields = avro.spark_type(schema)
+    user = {f.name: None if f.nullable else {"string": "u", "boolean": False}.get(f.dataType.simpleString(), 1)
+            for f in fields["user"].dataType.fields}
+    tweet = {f.name: None if f.nullable else {"string": "t", "boolean": False}.get(f.dataType.simpleString(), 1)
+             for f in fields.fields}
+    tweet |= {"hashtags": [tag], "mentions": [], "user": user}
+    row = spark.createDataFrame([(tweet,)], "tweet " + fields.simpleString())
+    value = row.select(avro.framed(F.col("tweet"), schema, 2)).first()[0]
+    import datetime
+    at = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc) + datetime.timedelta(milliseconds=ms)
+    return bytearray(key), value, "twitter", partition, offset, at
+
+
+def test_partitions_that_arrive_later_add_to_old_windows(spark, sf_dir, tmp_path):
+    """Two partitions land in two files; the second still has records for the first window."""
+    import os
+
+    from tagflow.sources.topics import ENVELOPE_SCHEMA
+
+    registry = load_registry(read_registry(spark, sf_dir))
+    day = 86_400_000
+    landings = [[("Tag", 0, 0, 1_000), ("late", 0, 1, 2 * day)], [("tag", 1, 0, 2_000)]]
+    for n, records in enumerate(landings):
+        rows = [_made_up_record(spark, registry, *r) for r in records]
+        path = str(tmp_path / "topic" / f"{n}.parquet")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        frame = spark.createDataFrame(rows, ENVELOPE_SCHEMA).toPandas()
+        frame.to_parquet(path, coerce_timestamps="us")
+        os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
+    for files in (1, 10):
+        out = str(tmp_path / f"out-{files}")
+        jobs.run(jobs.start_windowed_counts(spark, str(tmp_path / "topic"), registry, out, out + "/c",
+                                            trigger={"availableNow": True}, max_files_per_trigger=files))
+        assert sorted(_final(spark, out, ["hashtag"]).items()) == [(("late",), 1), (("tag",), 2)]
+        top = str(tmp_path / f"top-{files}")
+        jobs.run(jobs.start_trending(spark, str(tmp_path / "topic"), registry, top, top + "/c",
+                                     trigger={"availableNow": True}, max_files_per_trigger=files))
+        for _ in range(2):
+            jobs.flush_trending(spark, top)
+        ranked = spark.read.parquet(f"{top}/rankings").collect()
+        assert sorted((r.hashtag, r["rank"], r["count"]) for r in ranked) == [("late", 1, 1), ("tag", 1, 2)]
