@@ -13,6 +13,8 @@ milliseconds.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ from tagflow.operators.hashtags import occurrences
 from tagflow.operators.ordering import (TIME_RANGE_MS, carry_forward, prefix_max,
                                         running_count)
 from tagflow.operators.ranking import top_n
-from tagflow.sources.tables import archive_records
+from tagflow.session import checkpoint_root
+from tagflow.sources.tables import archive_records, distinct_records, read_table
 
 WINDOW_MS = 30_000
 MINUTE_MS = 60_000
@@ -67,6 +70,24 @@ def hashtag_counts_by_lang(spark: SparkSession, sf_dir: str) -> DataFrame:
             .groupBy("lang", "hashtag").agg(F.count(F.lit(1)).alias("count")))
 
 
+def hashtag_counts_by_key_lang(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Occurrences per language of the record key and hashtag; keyless records have none."""
+    return (_tags(spark, sf_dir, "key_lang", keep=["key_lang"])
+            .groupBy(F.col("key_lang").alias("lang"), "hashtag").agg(F.count(F.lit(1)).alias("count")))
+
+
+def hashtag_author_dominance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per hashtag, the author who used it most and their share of its occurrences.
+
+    Uses are counted per author first, so the rows of a hot hashtag never meet.
+    """
+    per = author_hashtag_counts(spark, sf_dir)
+    top = F.max(F.struct("count", (-F.col("user_id")).alias("smallest")))
+    return per.groupBy("hashtag").agg(F.sum("count").alias("count"), top.alias("top")).select(
+        "hashtag", "count", (-F.col("top.smallest")).alias("top_author"),
+        F.col("top.count").alias("top_count"), (F.col("top.count") / F.col("count")).alias("top_share"))
+
+
 def author_hashtag_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Occurrences per author and hashtag."""
     recs = archive_records(spark, sf_dir, "hashtags", F.col("user.id").alias("user_id"))
@@ -223,6 +244,13 @@ def window_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
         "distinct_authors")
 
 
+def author_activity_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Records and hashtag occurrences of each author per 30-second window."""
+    recs = archive_records(spark, sf_dir, F.size("hashtags").alias("tags"), F.col("user.id").alias("user_id"))
+    return recs.groupBy(floor_to(F.col("ts_ms"), WINDOW_MS).alias("window_start_ms"), "user_id").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("tags").cast("bigint").alias("occurrences"))
+
+
 # ------------------------------------------------------------ update streams
 
 
@@ -267,8 +295,10 @@ def count_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     per_min = (occurrences(recs, keep=["_g", "as_of_ms"])
                .groupBy("_g", "as_of_ms", "hashtag").agg(F.count(F.lit(1)).alias("n")))
     w = Window.partitionBy("hashtag").orderBy("as_of_ms")
-    steps = per_min.withColumn("count", F.sum("n").over(w))
-    snap = carry_forward(steps, ticks, ["_g"], "hashtag", "as_of_ms", "count")
+    # Both are small next to the archive and read several times below.
+    checkpoint_root(spark)
+    steps = per_min.withColumn("count", F.sum("n").over(w)).checkpoint()
+    snap = carry_forward(steps, ticks.checkpoint(), ["_g"], "hashtag", "as_of_ms", "count")
     return snap.select("as_of_ms", "hashtag", F.col("count").cast("bigint"))
 
 
@@ -287,8 +317,8 @@ def snapshots_by_partition(recs: DataFrame, interval_ms: int = MINUTE_MS) -> Dat
     """
     clocked = with_stream_clock(recs).withColumn("tick_ms", floor_to(F.col("clock_ms"),
                                                                       interval_ms))
-    occ = occurrences(clocked.select("partition", "offset", "hashtags"),
-                      keep=["partition", "offset"]).withColumn("n", F.lit(1))
+    occ = occurrences(clocked.select("partition", "offset", "tick_ms", "hashtags"),
+                      keep=["partition", "offset", "tick_ms"]).withColumn("n", F.lit(1))
     return fire_snapshots(clocked.select("partition", "offset", "tick_ms"), occ)
 
 
@@ -297,18 +327,19 @@ def fire_snapshots(ticked: DataFrame, occ: DataFrame) -> DataFrame:
 
     ``ticked`` has one row per record: (partition, offset, tick_ms), tick_ms
     non-decreasing in offset. ``occ`` has weighted occurrences
-    (partition, offset, hashtag, n). A tick fires at its first record; the
+    (partition, offset, tick_ms, hashtag, n). A tick fires at its first record; the
     snapshot counts every occurrence up to and including that record.
     """
-    fires = ticked.groupBy("partition", "tick_ms").agg(F.min("offset").alias("fire_offset"))
-    tagged = occ.join(ticked, ["partition", "offset"]).join(fires, ["partition", "tick_ms"])
+    checkpoint_root(ticked.sparkSession)
+    fires = ticked.groupBy("partition", "tick_ms").agg(F.min("offset").alias("fire_offset")).checkpoint()
+    tagged = occ.join(fires, ["partition", "tick_ms"])
     per_tick = tagged.groupBy("partition", "tick_ms", "hashtag").agg(
         F.sum("n").alias("n"),
         F.coalesce(F.sum(F.when(F.col("offset") == F.col("fire_offset"), F.col("n"))),
                    F.lit(0)).alias("n_fire"))
     w = Window.partitionBy("partition", "hashtag").orderBy("tick_ms")
     steps = (per_tick.withColumn("count", F.sum("n").over(w))
-             .withColumn("at_fire", F.col("count") - F.col("n") + F.col("n_fire")))
+             .withColumn("at_fire", F.col("count") - F.col("n") + F.col("n_fire")).checkpoint())
     snap = carry_forward(steps, fires, ["partition"], "hashtag", "tick_ms", "count",
                          first_value="at_fire")
     return snap.select("partition", "tick_ms", "hashtag", F.col("count").cast("bigint"))
@@ -333,7 +364,11 @@ def top_hashtags_by_lang(spark: SparkSession, sf_dir: str, limit: int = TOP_LIMI
 def trending_now(spark: SparkSession, sf_dir: str, span_ms: int = 300_000,
                  limit: int = TOP_LIMIT) -> DataFrame:
     """The most used hashtags in the last five minutes before the newest record."""
-    recs = archive_records(spark, sf_dir, "hashtags")
+    archive = read_table(spark, sf_dir, "tweet_archive")
+    newest = archive.select(F.max("timestamp")).first()[0]
+    if newest is not None:  # copies are alike, so old records can go before copies are looked for
+        archive = archive.where(F.col("timestamp") > newest - timedelta(milliseconds=span_ms + 1))
+    recs = distinct_records(archive, "hashtags")
     now = recs.select(F.max("ts_ms")).scalar()
     recent = recs.where((F.col("ts_ms") > now - F.lit(span_ms)) & (F.col("ts_ms") <= now))
     per = (occurrences(recent, keep=[]).groupBy("hashtag")

@@ -273,3 +273,20 @@ SELECT a.hashtag AS tag_a, b.hashtag AS tag_b, count(*) AS records
 FROM s a JOIN s b ON a.partition = b.partition AND a."offset" = b."offset" AND a.hashtag < b.hashtag
 GROUP BY 1, 2
 """
+
+HASHTAG_COUNTS_BY_KEY_LANG_SQL = ARCHIVE_OCCURRENCES_CTE + """
+SELECT key_lang AS lang, hashtag, count(*) AS "count" FROM tags GROUP BY 1, 2
+"""
+
+AUTHOR_ACTIVITY_WINDOWS_SQL = ARCHIVE_OCCURRENCES_CTE + """
+SELECT ts_ms // 30000 * 30000 AS window_start_ms, "user".id AS user_id, count(*) AS records,
+       CAST(sum(len(hashtags)) AS BIGINT) AS occurrences
+FROM rec GROUP BY 1, 2
+"""
+
+HASHTAG_AUTHOR_DOMINANCE_SQL = ARCHIVE_OCCURRENCES_CTE + """
+, per AS (SELECT hashtag, user_id, count(*) AS n FROM tags GROUP BY 1, 2)
+SELECT hashtag, CAST(sum(n) AS BIGINT) AS "count", first(user_id ORDER BY n DESC, user_id) AS top_author,
+       max(n) AS top_count, max(n) / sum(n) AS top_share
+FROM per GROUP BY 1
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tagflow.operators.graph import chain_roots, pagerank
 from tagflow.operators.ranking import top_n_global
-from tagflow.sources.tables import archive_records
+from tagflow.sources.tables import archive_records, distinct_records, read_table
 
 
 def top_authors(spark: SparkSession, sf_dir: str, limit: int = 100) -> DataFrame:
@@ -72,12 +72,13 @@ def mutual_mentions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def reply_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replies per replied-to status, distinct repliers, and whether the parent is archived."""
-    recs = archive_records(spark, sf_dir, "id", "inReplyToStatusId",
-                           F.col("user.id").alias("user_id"))
-    replies = recs.where(F.col("inReplyToStatusId") != -1).groupBy(
+    archive = read_table(spark, sf_dir, "tweet_archive")
+    recs = distinct_records(archive.where(F.col("inReplyToStatusId") != -1), "inReplyToStatusId",
+                            F.col("user.id").alias("user_id"))
+    replies = recs.groupBy(
         F.col("inReplyToStatusId").alias("status_id")).agg(
         F.count(F.lit(1)).alias("replies"), F.count_distinct("user_id").alias("distinct_repliers"))
-    ids = recs.select(F.col("id").alias("status_id")).distinct().withColumn("present", F.lit(True))
+    ids = archive.select(F.col("id").alias("status_id")).distinct().withColumn("present", F.lit(True))
     return replies.join(ids, "status_id", "left").select(
         "status_id", "replies", "distinct_repliers",
         F.coalesce("present", F.lit(False)).alias("parent_present"))
@@ -85,13 +86,24 @@ def reply_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def key_lang_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Records whose key language is missing or differs from the status language."""
-    recs = archive_records(spark, sf_dir, "id", "lang", "key_lang")
-    bad = recs.where(F.col("key_lang").isNull() | (F.col("key_lang") != F.col("lang")))
+    # Copies of a record are alike, so the few that matter are picked before copies are removed.
+    bad = distinct_records(read_table(spark, sf_dir, "tweet_archive").where(
+        F.col("key_lang").isNull() | (F.col("key_lang") != F.col("lang"))), "id", "lang", "key_lang")
     return bad.select("partition", "offset", "id", "lang", "key_lang",
                       F.when(F.col("key_lang").isNull(), "keyless").otherwise("mismatch")
                       .alias("issue"))
 
 
+def follower_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each author's follower count in their first and last record, and the difference."""
+    recs = read_table(spark, sf_dir, "tweet_archive").select(
+        F.col("user.id").alias("user_id"), F.col("user.followersCount").alias("followers"),
+        F.struct("timestamp", "partition", "offset").alias("at"))
+    return recs.groupBy("user_id").agg(F.min_by("followers", "at").alias("first_followers"),
+                                       F.max_by("followers", "at").alias("last_followers")).withColumn(
+        "growth", F.col("last_followers").cast("bigint") - F.col("first_followers"))
+
+
 def repeated_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Texts posted as at least two different statuses.
 

@@ -68,3 +68,11 @@ WITH RECURSIVE s AS (
 SELECT id, CAST(max(depth) AS INTEGER) AS depth, arg_max(node, depth) AS root_id
 FROM walk GROUP BY 1
 """
+
+FOLLOWER_GROWTH_SQL = """
+SELECT "user".id AS user_id,
+       first("user".followersCount ORDER BY "timestamp", partition, "offset") AS first_followers,
+       last("user".followersCount ORDER BY "timestamp", partition, "offset") AS last_followers,
+       CAST(last_followers AS BIGINT) - first_followers AS growth
+FROM tweet_archive GROUP BY 1
+"""

@@ -295,16 +295,16 @@ def start_partition_snapshots(spark: SparkSession, topic_path: str, registry: di
         prev_clock = clock.previous(batch_id)
         clocked = clock.clocked(recs, batch_id).withColumn(
             "tick_ms", floor_to(F.col("clock_ms"), interval_ms)).persist()
-        occ = occurrences(clocked.where(~F.col("_carried")).select("partition", "offset",
-                                                                   "hashtags"),
-                          keep=["partition", "offset"]).withColumn("n", F.lit(1).cast("bigint"))
+        occ = occurrences(clocked.where(~F.col("_carried")),
+                          keep=["partition", "offset", "tick_ms"]).withColumn("n", F.lit(1).cast("bigint"))
         prev_counts = counts.read(before=batch_id)
         last_tick = None
         if prev_clock is not None and prev_counts is not None:
             # Earlier counts enter as weights on the carried row of their partition.
-            carried = prev_counts.join(prev_clock.select("partition", "last_offset"), "partition")
+            carried = prev_counts.join(prev_clock.select(
+                "partition", "last_offset", floor_to(F.col("clock_ms"), interval_ms).alias("tick_ms")), "partition")
             occ = occ.unionByName(carried.select("partition", F.col("last_offset").alias("offset"),
-                                                 "hashtag", F.col("count").alias("n")))
+                                                 "tick_ms", "hashtag", F.col("count").alias("n")))
         if prev_clock is not None:
             last_tick = prev_clock.select("partition", "last_tick_ms")
         snaps = fire_snapshots(clocked.select("partition", "offset", "tick_ms"), occ)

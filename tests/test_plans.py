@@ -25,3 +25,19 @@ def test_top_ranking_limits_before_shuffle(spark, sf_dir):
     # A global top-k becomes a distributed take-ordered; the window sees k rows.
     assert "TakeOrderedAndProject" in _explain(people.top_authors(spark, sf_dir))
     assert "WindowGroupLimit" in _explain(archive.top_hashtags(spark, sf_dir))
+
+
+def test_filters_reach_the_scan_and_lines_are_parsed_once(spark, sf_dir):
+    from tagflow.plans import feed
+
+    tree = _explain(people.key_lang_check(spark, sf_dir)).split("\n\n")[0]
+    assert tree.index("Exchange") < tree.index("Filter")  # the tree lists the scan last
+    assert "GreaterThan(timestamp" in _explain(archive.trending_now(spark, sf_dir))
+    text = feed.feed_hashtag_counts(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("Generate inline") == 1 and text.count("Project") < 12
+
+
+def test_snapshots_scan_the_archive_at_most_twice(spark, sf_dir):
+    for query in (archive.count_snapshots, archive.partition_snapshots):
+        text = _explain(query(spark, sf_dir))
+        assert "NestedLoop" not in text and text.count("Scan parquet") <= 2
