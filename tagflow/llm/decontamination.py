@@ -27,7 +27,7 @@ SLACK = 2
 GAP = 64                    # free positions around each text, more than any window and slack
 BLOCK_WORDS = 1 << 18       # a block closes once it holds this many
 QUERY_WINDOWS = 1 << 18     # phrases sent to the tasks at once
-CANDIDATES = 1 << 21        # positions tried at once
+CANDIDATES = 1 << 18        # positions tried at once
 # Letters a-z, digits and everything beyond ASCII make words; A-Z are lower-cased.
 FOLDED = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else c + 32 if 65 <= c <= 90 else 32
                for c in range(256))
