@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from tagflow.session import new_run_dir
 from tagflow.sources.avro_decode import load_registry
+from tagflow.sources.folder_table import VersionedTable
 from tagflow.sources.tables import read_registry, read_table, table_path
 from tagflow.streaming import jobs
+from tagflow.streaming.topic_log import BatchLog, Topic
 
 AVAILABLE_NOW = {"availableNow": True}
+MINUTE_MS = 60_000
+DAY_MS = 86_400_000
 
 
 def _setup(spark: SparkSession, sf_dir: str, name: str) -> tuple[dict, str, str]:
@@ -24,73 +28,96 @@ def _setup(spark: SparkSession, sf_dir: str, name: str) -> tuple[dict, str, str]
     return registry, table_path(sf_dir, "tweet_log"), new_run_dir(spark, name)
 
 
-def running_counts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All-time hashtag counts published as plain UTF-8 keys and 8-byte counts."""
-    registry, topic, run = _setup(spark, sf_dir, "running_counts")
-    jobs.run(jobs.start_running_counts(spark, topic, registry, f"{run}/out", f"{run}/checkpoint",
-                                       "plain", AVAILABLE_NOW))
+def _running_counts(spark: SparkSession, sf_dir: str, topic_name: str, encoding: str) -> DataFrame:
+    registry, topic, run = _setup(spark, sf_dir, f"running_counts_{encoding}")
+    results = Topic(spark, f"{run}/{topic_name}")
+    jobs.run(jobs.start_running_counts(spark, topic, registry, results, f"{run}/checkpoint", encoding,
+                                       AVAILABLE_NOW))
     jobs.run(jobs.start_quarantine(spark, topic, registry, f"{run}/quarantine",
                                    f"{run}/checkpoint-quarantine"))
-    return jobs.latest_published(spark, f"{run}/out/updates", ["hashtag"]) \
-        .select("hashtag", "count", "key", "value")
+    return jobs.latest_published(results, ["hashtag"]).select("hashtag", "count", "key", "value")
+
+
+def running_counts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All-time hashtag counts published as plain UTF-8 keys and 8-byte counts."""
+    return _running_counts(spark, sf_dir, "trending-topic-2", "plain")
 
 
 def typed_running_counts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All-time hashtag counts published as framed Avro hashtag and count records."""
-    registry, topic, run = _setup(spark, sf_dir, "typed_running_counts")
-    jobs.run(jobs.start_running_counts(spark, topic, registry, f"{run}/out", f"{run}/checkpoint",
-                                       "avro", AVAILABLE_NOW))
-    jobs.run(jobs.start_quarantine(spark, topic, registry, f"{run}/quarantine",
-                                   f"{run}/checkpoint-quarantine"))
-    return jobs.latest_published(spark, f"{run}/out/updates", ["hashtag"]) \
-        .select("hashtag", "count", "key", "value")
+    return _running_counts(spark, sf_dir, "trending-topic-4", "avro")
 
 
 def emitted_count_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every update record the running count job published, in publication order."""
+    """Every update record the running count job published, with its place in the result topic."""
     registry, topic, run = _setup(spark, sf_dir, "emitted_updates")
-    jobs.run(jobs.start_running_counts(spark, topic, registry, f"{run}/out", f"{run}/checkpoint",
+    results = Topic(spark, f"{run}/trending-topic-2")
+    jobs.run(jobs.start_running_counts(spark, topic, registry, results, f"{run}/checkpoint",
                                        "plain", AVAILABLE_NOW, max_files_per_trigger=1))
-    return spark.read.parquet(f"{run}/out/updates").select(
-        "batch_id", "hashtag", "count", "key", "value")
+    return results.read().select("partition", "offset", "hashtag", "count", "key", "value")
+
+
+def publish_hashtag_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every hashtag occurrence of the tweet topic, published to a topic keyed by hashtag."""
+    registry, topic, run = _setup(spark, sf_dir, "hashtag_topic")
+    hashtags = Topic(spark, f"{run}/hashtags")
+    jobs.run(jobs.start_hashtag_topic(spark, topic, registry, hashtags, f"{run}/checkpoint", AVAILABLE_NOW))
+    return hashtags.read().select("source_partition", "source_offset", "position", "key", "value",
+                                  "timestamp", "partition", "offset")
+
+
+def ingest_status_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language-keyed framed Avro tweet records for every status line of the feed."""
+    registry, _, run = _setup(spark, sf_dir, "feed_ingest")
+    schema = read_table(spark, sf_dir, "feed_lines").schema
+    lines = jobs.stream_files(spark, table_path(sf_dir, "feed_lines"), schema).select("line_id", "line")
+    tweets = Topic(spark, f"{run}/tweets")
+    jobs.run(jobs.start_feed_ingest(lines, registry, tweets, BatchLog(spark, f"{run}/quarantine"),
+                                    f"{run}/checkpoint", AVAILABLE_NOW))
+    return tweets.read().select("line_id", "status_id", "lang", "key", "value")
 
 
 def windowed_counts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """30-second window counts with the default grace, as last published per window."""
     registry, topic, run = _setup(spark, sf_dir, "windowed_counts")
-    jobs.run(jobs.start_windowed_counts(spark, topic, registry, f"{run}/out",
-                                        f"{run}/checkpoint", trigger=AVAILABLE_NOW))
-    return jobs.latest_published(spark, f"{run}/out/updates", ["window_start_ms", "hashtag"]) \
+    accepted, results = BatchLog(spark, f"{run}/accepted"), Topic(spark, f"{run}/trending-topic-2")
+    jobs.run(jobs.start_accepting(spark, topic, registry, accepted, f"{run}/checkpoint-accepted",
+                                  trigger=AVAILABLE_NOW))
+    jobs.run(jobs.start_windowed_counts(spark, accepted, registry, results, f"{run}/checkpoint", AVAILABLE_NOW))
+    return jobs.latest_published(results, ["window_start_ms", "hashtag"]) \
         .select("window_start_ms", "hashtag", "count", "key", "value")
 
 
 def accumulated_counts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per-hashtag totals of every emitted window count, as last published."""
     registry, topic, run = _setup(spark, sf_dir, "accumulated_counts")
-    jobs.run(jobs.start_windowed_counts(spark, topic, registry, f"{run}/out",
-                                        f"{run}/checkpoint", accumulate=True,
-                                        trigger=AVAILABLE_NOW))
-    return jobs.latest_published(spark, f"{run}/out/updates", ["hashtag"]) \
-        .select("hashtag", "count", "key", "value")
+    accepted, results = BatchLog(spark, f"{run}/accepted"), Topic(spark, f"{run}/trending-topic-4")
+    jobs.run(jobs.start_accepting(spark, topic, registry, accepted, f"{run}/checkpoint-accepted",
+                                  trigger=AVAILABLE_NOW))
+    jobs.run(jobs.start_accumulated_counts(spark, accepted, registry, results, f"{run}/checkpoint",
+                                           trigger=AVAILABLE_NOW))
+    return jobs.latest_published(results, ["hashtag"]).select("hashtag", "count", "key", "value")
 
 
 def snapshot_counts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every published per-partition snapshot of all stored counts."""
     registry, topic, run = _setup(spark, sf_dir, "snapshot_counts")
-    jobs.run(jobs.start_partition_snapshots(spark, topic, registry, f"{run}/out",
-                                            f"{run}/checkpoint", trigger=AVAILABLE_NOW))
-    return spark.read.parquet(f"{run}/out/updates").select(
-        "partition", "tick_ms", "hashtag", "count", "key", "value")
+    ticked, results = BatchLog(spark, f"{run}/ticked"), Topic(spark, f"{run}/trending-topic-5")
+    jobs.run(jobs.start_ticking(spark, topic, registry, ticked, f"{run}/checkpoint-ticked", trigger=AVAILABLE_NOW))
+    jobs.run(jobs.start_partition_snapshots(spark, ticked, registry, results, f"{run}/checkpoint", AVAILABLE_NOW))
+    return results.read().select(F.col("source_partition").alias("partition"), "tick_ms", "hashtag", "count",
+                                 "key", "value")
 
 
 def streaming_trending_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Top ten hashtags of each finished one-minute window of the tweet topic."""
+    """Top ten hashtags of each one-minute window of the tweet topic."""
     registry, topic, run = _setup(spark, sf_dir, "trending_topics")
-    jobs.run(jobs.start_trending(spark, topic, registry, f"{run}/out", f"{run}/checkpoint",
-                                 trigger=AVAILABLE_NOW))
-    jobs.flush_trending(spark, f"{run}/out")
-    return spark.read.parquet(f"{run}/out/rankings").select(
-        "window_start_ms", "rank", "hashtag", "count")
+    accepted, rankings = BatchLog(spark, f"{run}/accepted"), f"{run}/rankings"
+    jobs.run(jobs.start_accepting(spark, topic, registry, accepted, f"{run}/checkpoint-accepted", MINUTE_MS,
+                                  DAY_MS - MINUTE_MS, trigger=AVAILABLE_NOW))
+    jobs.run(jobs.start_trending(spark, accepted, rankings, f"{run}/checkpoint", trigger=AVAILABLE_NOW))
+    jobs.rank_open_windows(spark, rankings, f"{run}/checkpoint")
+    return spark.read.parquet(rankings).select("window_start_ms", "rank", "hashtag", "count")
 
 
 def mirror_topic_to_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -108,6 +135,5 @@ def window_counts_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     schema = read_table(spark, sf_dir, "tweet_archive").schema
     jobs.run(jobs.start_window_upsert(spark, table_path(sf_dir, "tweet_archive"), f"{run}/out",
                                       f"{run}/checkpoint", schema))
-    from tagflow.sources.folder_table import VersionedTable
     return VersionedTable(spark, f"{run}/out/table").read().select(
         "window_start_ms", "hashtag", F.col("count").cast("bigint"))

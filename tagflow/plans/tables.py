@@ -1,144 +1,101 @@
-"""Tables maintained by merging: deduplicated tweets, author profiles, hourly totals.
+"""Tables maintained by merging: deduplicated tweets, author profiles, hashtag totals.
 
-Each merge writes a new committed version of its table (see
-``folder_table``), so a rerun of the same input rewrites the same version
-and leaves the table as it was.
+Every table is built from one summary for each hour of records. Merging an hour again
+replaces its summary, so nothing counts twice, and hours may come in any order. Each
+query takes the folder of its table, to merge into what earlier runs have left there,
+and the hours to merge; without them it builds a new table from all records.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.functions.tags import floor_to
 from tagflow.operators.hashtags import occurrences
-from tagflow.plans.archive import HOUR_MS, earliest_per_status
+from tagflow.plans.archive import HOUR_MS
 from tagflow.session import new_run_dir
 from tagflow.sources.folder_table import VersionedTable
-from tagflow.sources.tables import archive_records
+from tagflow.sources.tables import distinct_records, read_table
 
 PROFILE_FIELDS = ["name", "screenName", "location", "protected", "verified", "followersCount",
                   "listedCount", "favouritesCount", "statusesCount", "createdAt",
                   "profileImageUrl"]
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
-# ------------------------------------------------------------ deduplicated tweets
+def _hourly_records(spark: SparkSession, sf_dir: str, hours: list[int] | None, *cols: str) -> DataFrame:
+    """Distinct records with ``hour_ms``, of the given hours only; the scan skips the others."""
+    archive = read_table(spark, sf_dir, "tweet_archive")
+    if hours is not None:
+        wanted = F.lit(False)
+        for hour in hours:
+            start = EPOCH + timedelta(milliseconds=hour)
+            wanted |= (F.col("timestamp") >= start) & (F.col("timestamp") < start + timedelta(milliseconds=HOUR_MS))
+        archive = archive.where(wanted)
+    return distinct_records(archive, *cols).withColumn("hour_ms", floor_to(F.col("ts_ms"), HOUR_MS))
 
 
-def merge_by_key(table: VersionedTable, new: DataFrame, keys: list[str], version: int,
-                 prefer: F.Column | None = None) -> None:
-    """Upsert ``new`` into ``table`` by ``keys`` as version ``version``.
+def merge_hours(spark: SparkSession, table_dir: str, summaries: DataFrame,
+                fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace the summaries of the hours in ``summaries`` and return the table folded from all hours.
 
-    Without ``prefer`` a new row replaces the stored one. With ``prefer`` (a
-    column over the ``_new`` and ``_old`` structs) the stored row stays unless
-    ``prefer`` is true.
+    The folders of ``{table_dir}/hours`` tell which hours are merged.
     """
-    old = table.read(before=version)
-    if old is None:
-        table.commit(new, version)
-        return
-    cols = new.columns
-    joined = (old.select(*keys, F.struct(*cols).alias("_old"))
-              .join(new.select(*keys, F.struct(*cols).alias("_new")), keys, "full"))
-    take_new = F.col("_old").isNull() | (F.col("_new").isNotNull()
-                                         & (prefer if prefer is not None else F.lit(True)))
-    merged = joined.select(F.when(take_new, F.col("_new")).otherwise(F.col("_old")).alias("r"))
-    table.commit(merged.select("r.*"), version)
-
-
-def dedup_tweets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One record per status id (the earliest delivery) with its number of copies,
-    merged by id into a table."""
-    recs = archive_records(spark, sf_dir, "timestamp", "id", "hashtags")
-    kept = earliest_per_status(recs).select("id", "partition", "offset", "ts_ms", "copies",
-                                            "hashtags")
-    table = VersionedTable(spark, f"{new_run_dir(spark, 'dedup_tweets')}/table")
-    merge_by_key(table, kept, ["id"], 0)
+    (summaries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("hour_ms").parquet(f"{table_dir}/hours"))
+    table = VersionedTable(spark, f"{table_dir}/table")
+    stored = spark.read.schema(summaries.schema).parquet(f"{table_dir}/hours")
+    table.commit(fold(stored), (table.versions() or [-1])[-1] + 1)
     return table.read()
 
 
-# ------------------------------------------------------------ author profiles
-
-
-def author_profiles(recs: DataFrame) -> DataFrame:
-    """Newest profile of every author with tweet count and first/last record times."""
-    newest = F.struct("timestamp", "partition", "offset")
-    return recs.groupBy(F.col("user.id").alias("user_id")).agg(
-        F.max_by("user", newest).alias("u"),
-        F.max(newest).alias("newest"),
-        F.count(F.lit(1)).alias("tweets"),
-        F.min("ts_ms").alias("first_ts_ms"), F.max("ts_ms").alias("last_ts_ms"),
-    ).select("user_id", *[F.col(f"u.{f}").alias(f) for f in PROFILE_FIELDS],
-             "tweets", "first_ts_ms", "last_ts_ms", "newest")
-
+def dedup_tweets(spark: SparkSession, sf_dir: str, table_dir: str | None = None,
+                 hours: list[int] | None = None) -> DataFrame:
+    """One record per status id (the earliest delivery) with its number of copies."""
+    place = F.struct("timestamp", "partition", "offset")
+    recs = _hourly_records(spark, sf_dir, hours, "timestamp", "id", "hashtags")
+    summaries = recs.groupBy("hour_ms", "id").agg(
+        F.min_by(F.struct("timestamp", "partition", "offset", "ts_ms", "hashtags"), place).alias("kept"),
+        F.count(F.lit(1)).alias("copies"))
 
-def upsert_author_profiles(table: VersionedTable, profiles: DataFrame, version: int) -> None:
-    """Merge profiles by user id: a newer profile replaces an older one, never the reverse.
+    def fold(stored: DataFrame) -> DataFrame:
+        first = F.struct("kept.timestamp", "kept.partition", "kept.offset")
+        return stored.groupBy("id").agg(F.min_by("kept", first).alias("kept"), F.sum("copies").alias("copies")).select(
+            "id", "kept.partition", "kept.offset", "kept.ts_ms", "copies", "kept.hashtags")
 
-    The counts describe the input the profile came from, so a rerun of the
-    same input leaves the table unchanged.
-    """
-    merge_by_key(table, profiles, ["user_id"], version,
-                 prefer=F.col("_new.newest") >= F.col("_old.newest"))
+    return merge_hours(spark, table_dir or new_run_dir(spark, "dedup_tweets"), summaries, fold)
 
 
-def latest_author_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The newest known profile of every author, upserted into a table keyed by user id."""
-    recs = archive_records(spark, sf_dir, "timestamp", "user")
-    table = VersionedTable(spark, f"{new_run_dir(spark, 'author_profiles')}/table")
-    upsert_author_profiles(table, author_profiles(recs), 0)
-    return table.read().drop("newest")
+def latest_author_profiles(spark: SparkSession, sf_dir: str, table_dir: str | None = None,
+                           hours: list[int] | None = None) -> DataFrame:
+    """The newest known profile of every author, with their number of tweets and first and last time."""
+    newest = F.struct("timestamp", "partition", "offset")
+    recs = _hourly_records(spark, sf_dir, hours, "timestamp", "user")
+    summaries = recs.groupBy("hour_ms", F.col("user.id").alias("user_id")).agg(
+        F.max_by("user", newest).alias("user"), F.max(newest).alias("newest"), F.count(F.lit(1)).alias("tweets"),
+        F.min("ts_ms").alias("first_ts_ms"), F.max("ts_ms").alias("last_ts_ms"))
 
+    def fold(stored: DataFrame) -> DataFrame:
+        return stored.groupBy("user_id").agg(
+            F.max_by("user", "newest").alias("user"), F.sum("tweets").alias("tweets"),
+            F.min("first_ts_ms").alias("first_ts_ms"), F.max("last_ts_ms").alias("last_ts_ms")).select(
+            "user_id", *[f"user.{f}" for f in PROFILE_FIELDS], "tweets", "first_ts_ms", "last_ts_ms")
 
-# ------------------------------------------------------------ hourly totals
+    return merge_hours(spark, table_dir or new_run_dir(spark, "author_profiles"), summaries, fold)
 
 
-class HourlyTotals:
-    """All-time hashtag totals maintained one hour of records at a time.
+def hourly_incremental_totals(spark: SparkSession, sf_dir: str, table_dir: str | None = None,
+                              hours: list[int] | None = None) -> DataFrame:
+    """All-time total and last active hour of every hashtag."""
+    recs = _hourly_records(spark, sf_dir, hours, "hashtags")
+    summaries = occurrences(recs, keep=["hour_ms"]).groupBy("hour_ms", "hashtag").agg(
+        F.count(F.lit(1)).alias("count"))
 
-    Each hour's per-hashtag counts are stored under that hour; rerunning an
-    hour replaces its stored counts, never adds them twice. After each merge
-    the totals table is rewritten from the stored hours, and the merged hours
-    are listed in ``hours``.
-    """
+    def fold(stored: DataFrame) -> DataFrame:
+        return stored.groupBy("hashtag").agg(F.sum("count").alias("count"), F.max("hour_ms").alias("last_hour_ms"))
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.totals = VersionedTable(spark, f"{self.path}/totals")
-
-    def merge_hour(self, occ: DataFrame, hour_ms: int) -> None:
-        """Merge the occurrences (hour_ms, hashtag) of one hour."""
-        counts = (occ.where(F.col("hour_ms") == hour_ms).groupBy("hashtag")
-                  .agg(F.count(F.lit(1)).alias("count")))
-        counts.write.mode("overwrite").parquet(f"{self.path}/hours/hour_ms={hour_ms}")
-        self._rebuild()
-
-    def merge_hours(self, occ: DataFrame) -> None:
-        """Merge every hour present in ``occ`` in one pass (each hour replaced whole)."""
-        per = occ.groupBy("hour_ms", "hashtag").agg(F.count(F.lit(1)).alias("count"))
-        (per.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("hour_ms").parquet(f"{self.path}/hours"))
-        self._rebuild()
-
-    def _rebuild(self) -> None:
-        hours = self.spark.read.parquet(f"{self.path}/hours")
-        version = (self.totals.versions() or [-1])[-1] + 1
-        self.totals.commit(hours.groupBy("hashtag").agg(
-            F.sum("count").cast("bigint").alias("count"),
-            F.max("hour_ms").cast("bigint").alias("last_hour_ms")), version)
-        (hours.select("hour_ms").distinct().write.mode("overwrite")
-         .parquet(f"{self.path}/merged_hours"))
-
-    def read(self) -> DataFrame:
-        return self.totals.read()
-
-
-def hourly_incremental_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All-time hashtag totals and last active hour, merged hour by hour."""
-    recs = archive_records(spark, sf_dir, "hashtags")
-    occ = occurrences(recs, keep=["ts_ms"]).select(
-        floor_to(F.col("ts_ms"), HOUR_MS).alias("hour_ms"), "hashtag")
-    totals = HourlyTotals(spark, new_run_dir(spark, "hourly_totals"))
-    totals.merge_hours(occ)
-    return totals.read().select("hashtag", "count", "last_hour_ms")
+    return merge_hours(spark, table_dir or new_run_dir(spark, "hourly_totals"), summaries, fold)

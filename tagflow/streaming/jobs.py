@@ -1,12 +1,10 @@
-"""Streaming count jobs over the tweet topic.
+"""Streaming jobs over the status feed and the tweet topic.
 
-Every job reads topic records with Structured Streaming and keeps its state
-recoverable: either in Spark's state store (the running counts, a plain
-streaming aggregate in ``update`` mode) or, where results depend on each
-partition's own stream time, in keyed tables that each micro-batch merges
-into under the checkpoint folder (see ``folder_table``). Each micro-batch
-writes its outputs under its batch id, so a batch replayed after a restart
-rewrites the same files and nothing is counted twice.
+Running counts are a streaming aggregate. Counts that depend on stream time take two
+steps, each a stream of its own: the first reads the topic, follows every partition's
+stream time and appends what it accepts to a log, already counted for each hashtag; the
+second folds that log into counts held in Spark's state store. Several jobs may read
+one log. Results go to topics, which see every batch once, whatever fails.
 
 Stream time is per topic partition: the largest record time at or before a
 record in offset order. A windowed count accepts a record while its window
@@ -26,24 +24,31 @@ from tagflow.functions import avro
 from tagflow.functions.tags import epoch_ms, floor_to
 from tagflow.operators.hashtags import occurrences
 from tagflow.operators.ranking import top_n
-from tagflow.plans.archive import accepted_by_grace, fire_snapshots, with_stream_clock
+from tagflow.plans.archive import accepted_by_grace, with_stream_clock
+from tagflow.plans.feed import encode_tweet_records
+from tagflow.session import apply_job_conf
+from tagflow.sources.feed import parse_lines, status_tweets
 from tagflow.sources.folder_table import PartitionedLog, VersionedTable
 from tagflow.sources.topics import ENVELOPE_SCHEMA, valid_tweets, validate_tweets
+from tagflow.streaming.keyed_state import PartitionCounts, WindowCounts, WindowTotals
+from tagflow.streaming.topic_log import BatchLog, Topic
 
 RESULT_KEY_ID = 3
 RESULT_VALUE_ID = 4
 # Step under which rankings of windows that are not final are kept; no batch has it.
 STILL_OPEN_STEP = -1
+ACCEPTED_SCHEMA = "window_start_ms bigint, bucket int, hashtag string, n bigint, final_ms bigint"
+TICKED_SCHEMA = "partition int, bucket int, tick_ms bigint, after boolean, hashtag string, n bigint"
 
 
-def stream_files(spark: SparkSession, path: str, schema: T.StructType,
+def stream_files(spark: SparkSession, path: str, schema: T.StructType | str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files under ``path`` read as a stream in file order.
 
     A path naming a single file is read through its folder with a file-name
     filter, since a file stream watches folders.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     jvm = spark._jvm
@@ -70,6 +75,7 @@ def run(query: StreamingQuery) -> StreamingQuery:
 
 def _start(df: DataFrame, name: str, checkpoint: str, step: Callable, trigger: dict,
            mode: str = "append") -> StreamingQuery:
+    apply_job_conf(df.sparkSession)  # custom state needs the RocksDB provider
     return (df.writeStream.queryName(name).outputMode(mode).foreachBatch(step)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
@@ -90,39 +96,101 @@ def labelled_lines(updates: DataFrame, label: str, key: str = "hashtag") -> Data
                                           F.col("count")).alias("line"))
 
 
+def print_updates(updates: DataFrame, label: str) -> None:
+    """Print the labelled line of every update, on the executor that holds it."""
+    def show(rows) -> None:
+        for row in rows:
+            print(row.line + "\n", end="")
+
+    labelled_lines(updates, label).foreachPartition(show)
+
+
+def _publish(counts: DataFrame, topic: Topic, name: str, checkpoint: str, trigger: dict, order: list[str],
+             encode: Callable[[DataFrame], DataFrame], label: str | None) -> StreamingQuery:
+    """Publish the changed ``counts`` of every batch, and print them if there is a ``label``."""
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        topic.publish(encode(batch), batch_id, order)
+        if label:
+            print_updates(batch, label)
+        batch.unpersist()
+
+    return _start(counts, name, checkpoint, step, trigger, "update")
+
+
+def plain_records(counts: DataFrame) -> DataFrame:
+    """Counts with UTF-8 keys and 8-byte big-endian values."""
+    return counts.withColumn("key", F.encode("hashtag", "UTF-8")).withColumn(
+        "value", avro.be_long_bytes(F.col("count")))
+
+
+def framed_records(registry: dict[int, dict]) -> Callable[[DataFrame], DataFrame]:
+    """Counts with framed Avro hashtag and count records."""
+    return lambda counts: counts.withColumn("key", result_key(F.col("hashtag"), registry)).withColumn(
+        "value", result_value(F.col("count"), registry))
+
+
+def latest_published(topic: Topic, keys: list[str]) -> DataFrame:
+    """The last published record per key, as a reader of the result topic would keep it."""
+    log = topic.read()
+    rest = [c for c in log.columns if c not in keys]
+    return log.groupBy(*keys).agg(F.max_by(F.struct(*rest), "offset").alias("r")).select(*keys, "r.*")
+
+
+# ------------------------------------------------------------ feed ingestion
+
+
+def feed_text(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed feed files read as a stream of text lines."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(folder).select(F.col("value").alias("line"), F.col("_metadata.file_name").alias("source_file"))
+
+
+def start_feed_ingest(lines: DataFrame, registry: dict[int, dict], topic: Topic, quarantine: BatchLog,
+                      checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append every status of the feed to the tweet topic, as framed Avro records keyed by language.
+
+    ``lines`` is a stream with the column ``line``; others are kept beside the records.
+    Notices are ignored. Lines that are neither go to the quarantine with their reason.
+    """
+    beside = [c for c in lines.columns if c != "line"]
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_lines(batch).persist()
+        bad = parsed.where(F.col("kind").isin("malformed", "incomplete_status"))
+        quarantine.append(bad.select(*beside, F.col("kind").alias("reason"), "line"), batch_id)
+        tweets = status_tweets(parsed).select(*beside, "tweet")
+        records = encode_tweet_records(tweets, registry).select(
+            *beside, F.col("tweet.id").alias("status_id"), F.col("tweet.lang").alias("lang"), "key", "value")
+        topic.publish(records, batch_id, [*beside, "status_id"])
+        parsed.unpersist()
+
+    return _start(lines, "feed_ingest", checkpoint, step, trigger or {"processingTime": "5 seconds"})
+
+
 # ------------------------------------------------------------ running counts
 
 
 def start_running_counts(spark: SparkSession, topic_path: str, registry: dict[int, dict],
-                         out_dir: str, checkpoint: str, encoding: str = "plain",
-                         trigger: dict | None = None, label: str = "KTable",
+                         results: Topic, checkpoint: str, encoding: str = "plain",
+                         trigger: dict | None = None, label: str | None = "KTable",
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """All-time hashtag counts from the tweet topic, published on every change.
 
     The count is a streaming aggregate in ``update`` mode, so only changed
     totals leave each micro-batch. ``encoding`` 'plain' publishes UTF-8 keys
     and 8-byte big-endian counts; 'avro' publishes framed Avro hashtag and
-    count records. Each batch also writes its labelled console lines.
+    count records.
     """
     stream = topic_stream(spark, topic_path, max_files_per_trigger)
     tweets = valid_tweets(stream, registry, ["hashtags"])
     counts = (occurrences(tweets.select(F.col("tweet.hashtags").alias("hashtags")), keep=[])
               .groupBy("hashtag").agg(F.count(F.lit(1)).alias("count")))
-    log = PartitionedLog(spark, f"{out_dir}/updates")
-    console = PartitionedLog(spark, f"{out_dir}/console")
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        if encoding == "plain":
-            key, value = F.encode(F.col("hashtag"), "UTF-8"), avro.be_long_bytes(F.col("count"))
-        else:
-            key, value = result_key(F.col("hashtag"), registry), result_value(F.col("count"),
-                                                                               registry)
-        out = batch.select("hashtag", "count", key.alias("key"), value.alias("value"))
-        log.write(out, batch_id)
-        console.write(labelled_lines(batch, label), batch_id)
-
-    trigger = trigger or {"processingTime": "5 seconds"}
-    return _start(counts, f"running_counts_{encoding}", checkpoint, step, trigger, "update")
+    return _publish(counts, results, f"running_counts_{encoding}", checkpoint,
+                    trigger or {"processingTime": "5 seconds" if encoding == "plain" else "1 second"},
+                    ["hashtag"], plain_records if encoding == "plain" else framed_records(registry), label)
 
 
 def start_quarantine(spark: SparkSession, topic_path: str, registry: dict[int, dict],
@@ -135,252 +203,216 @@ def start_quarantine(spark: SparkSession, topic_path: str, registry: dict[int, d
             .start())
 
 
-def latest_published(spark: SparkSession, updates_dir: str, keys: list[str]) -> DataFrame:
-    """The last published record per key, as a reader of the result topic would keep it."""
-    log = spark.read.parquet(updates_dir)
-    return (log.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in log.columns
-                                                        if c not in keys and c != "batch_id"]),
-                                            "batch_id").alias("r"))
-            .select(*keys, "r.*"))
+def start_hashtag_topic(spark: SparkSession, topic_path: str, registry: dict[int, dict], hashtags: Topic,
+                        checkpoint: str, trigger: dict | None = None,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Publish every hashtag occurrence under its hashtag, so that other jobs need not decode tweets."""
+    tweets = valid_tweets(topic_stream(spark, topic_path, max_files_per_trigger), registry, ["hashtags"]).select(
+        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "timestamp",
+        F.col("tweet.hashtags").alias("hashtags"))
+    tags = occurrences(tweets, with_position=True)
+    text = F.encode("hashtag", "UTF-8")
+    records = tags.select("source_partition", "source_offset", "position", text.alias("key"),
+                          text.alias("value"), "timestamp")
+    order = ["source_partition", "source_offset", "position"]
+    return _start(records, "hashtag_topic", checkpoint,
+                  lambda batch, batch_id: hashtags.publish(batch, batch_id, order),
+                  trigger or {"processingTime": "1 second"})
 
 
-# ------------------------------------------------------------ per-partition clock
+# ------------------------------------------------------------ stream time
 
 
-class _ClockState:
-    """Per-partition stream time carried between micro-batches."""
+def _clocked(recs: DataFrame, clocks: DataFrame | None) -> DataFrame:
+    """Records with ``clock_ms`` carried over from earlier batches, plus one ``carried`` row
+    for every partition known from them."""
+    recs = recs.withColumn("carried", F.lit(False))
+    if clocks is not None:
+        recs = recs.unionByName(clocks.select(
+            "partition", F.col("last_offset").alias("offset"), F.col("clock_ms").alias("ts_ms"),
+            F.lit(True).alias("carried")), allowMissingColumns=True)
+    return with_stream_clock(recs)
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path)
 
-    def done(self, batch_id: int) -> bool:
-        return self.table.has(batch_id)
+def _start_clocked(spark: SparkSession, topic_path: str, registry: dict[int, dict], log: BatchLog,
+                   name: str, checkpoint: str, rows_of: Callable[[DataFrame, DataFrame | None], DataFrame],
+                   trigger: dict | None, max_files_per_trigger: int | None) -> StreamingQuery:
+    """Append ``rows_of(records with stream time, earlier clocks)`` to ``log`` for every batch.
 
-    def clocked(self, recs: DataFrame, batch_id: int) -> DataFrame:
-        """Records (partition, offset, ts_ms, ...) with ``clock_ms`` carried over
-        from earlier batches, plus one ``_carried`` row per known partition."""
-        prev = self.table.read(before=batch_id)
-        recs = recs.withColumn("_carried", F.lit(False))
-        if prev is not None:
-            carried = prev.select("partition", F.col("last_offset").alias("offset"),
-                                  F.col("clock_ms").alias("ts_ms"), F.lit(True).alias("_carried"))
-            recs = recs.unionByName(carried, allowMissingColumns=True)
-        return with_stream_clock(recs)
+    The clocks are one row for each topic partition. Invalid records go to a log beside
+    this one, with their reason.
+    """
+    clocks = VersionedTable(spark, f"{log.path}/clocks")
+    quarantine = BatchLog(spark, f"{log.path}/quarantine")
 
-    def commit(self, clocked: DataFrame, batch_id: int, extra: dict | None = None) -> None:
-        aggs = [F.max("clock_ms").alias("clock_ms"), F.max("offset").alias("last_offset")]
-        aggs += [v.alias(k) for k, v in (extra or {}).items()]
-        self.table.commit(clocked.groupBy("partition").agg(*aggs), batch_id)
+    def step(batch: DataFrame, batch_id: int) -> None:
+        if clocks.has(batch_id):
+            return
+        checked = validate_tweets(batch, registry, ["hashtags"], check_key=False).persist()
+        quarantine.append(checked.where(F.col("reason").isNotNull()).drop("tweet"), batch_id)
+        recs = checked.where(F.col("reason").isNull()).select(
+            "partition", "offset", epoch_ms(F.col("timestamp")).alias("ts_ms"),
+            F.col("tweet.hashtags").alias("hashtags"))
+        earlier = clocks.read(before=batch_id)
+        clocked = _clocked(recs, earlier).persist()
+        log.append(rows_of(clocked, earlier), batch_id)
+        clocks.commit(clocked.groupBy("partition").agg(
+            F.max("clock_ms").alias("clock_ms"), F.max("offset").alias("last_offset")).coalesce(1), batch_id)
+        clocked.unpersist()
+        checked.unpersist()
 
-    def previous(self, batch_id: int) -> DataFrame | None:
-        return self.table.read(before=batch_id)
+    return _start(topic_stream(spark, topic_path, max_files_per_trigger), name, checkpoint, step,
+                  trigger or {"processingTime": "1 second"})
 
 
-def _valid_batch(batch: DataFrame, registry: dict[int, dict], quarantine: PartitionedLog,
-                 batch_id: int) -> DataFrame:
-    """Valid records of a micro-batch as (partition, offset, ts_ms, hashtags); the rest
-    are written to the quarantine with their reason."""
-    checked = validate_tweets(batch, registry, ["hashtags"], check_key=False)
-    quarantine.write(checked.where(F.col("reason").isNotNull()).drop("tweet"), batch_id)
-    return checked.where(F.col("reason").isNull()).select(
-        "partition", "offset", epoch_ms(F.col("timestamp")).alias("ts_ms"),
-        F.col("tweet.hashtags").alias("hashtags"))
+def _bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64("hashtag"), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def _every_bucket(buckets: int) -> F.Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket")
 
 
-def _final_before(clocked: DataFrame, partitions: int | None, grace_ms: int) -> int | None:
+# ------------------------------------------------------------ windowed counts
+
+
+def _final_before(clocks: DataFrame | None, partitions: int | None, grace_ms: int) -> int | None:
     """Windows ending at or before this time can take no further record; None if there are none yet.
 
     A partition that has not been seen has no stream time, so whatever it brings first
     is accepted. Nothing is final until all ``partitions`` of the topic have been seen;
     without their number, nothing ever is.
     """
-    if partitions is None:
+    if partitions is None or clocks is None:
         return None
-    clocks = clocked.groupBy("partition").agg(F.max("clock_ms").alias("c"))
-    seen, slowest = clocks.select(F.count("*"), F.min("c")).first()
+    latest = clocks.groupBy("partition").agg(F.max("clock_ms").alias("c"))
+    seen, slowest = latest.select(F.count("*"), F.min("c")).first()
     return slowest - grace_ms if seen >= partitions else None
 
 
-def _merge_counts(prev: DataFrame | None, delta: DataFrame, keys: list[str]) -> DataFrame:
-    """Add per-key ``n`` to the previous ``count`` table; ``changed`` marks touched keys."""
-    d = delta.select(*keys, "n")
-    if prev is None:
-        return d.select(*keys, F.col("n").alias("count"), F.lit(0).cast("bigint").alias("old"),
-                        F.lit(True).alias("changed"))
-    return prev.select(*keys, F.col("count").alias("old")).join(d, keys, "full").select(
-        *keys, (F.coalesce("old", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("count"),
-        F.coalesce("old", F.lit(0)).cast("bigint").alias("old"),
-        F.col("n").isNotNull().alias("changed"))
-
-
-def start_windowed_counts(spark: SparkSession, topic_path: str, registry: dict[int, dict],
-                          out_dir: str, checkpoint: str, window_ms: int = 30_000,
-                          grace_ms: int = 86_400_000 - 30_000, accumulate: bool = False,
-                          partitions: int | None = None,
-                          trigger: dict | None = None, label: str = "KTable",
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Hashtag counts per tumbling window with a grace period, published without bounds.
-
-    Open windows are kept in a keyed table until the stream time of all
-    ``partitions`` of the topic has passed their grace period; without that number
-    they are kept for good, as a new partition may still add to them. With ``accumulate`` every emitted window
-    count is also added into a per-hashtag running total (kept in its own
-    table and published instead of the window counts): a window that grows
-    from c by m occurrences adds m*c + m(m+1)/2.
+def start_accepting(spark: SparkSession, topic_path: str, registry: dict[int, dict], accepted: BatchLog,
+                    checkpoint: str, window_ms: int = 30_000, grace_ms: int = 86_400_000 - 30_000,
+                    partitions: int | None = None, buckets: int = 4, trigger: dict | None = None,
+                    max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Count each batch's hashtags by window, without records later than the grace period.
+
+    Once the stream time of all ``partitions`` of the topic has passed the grace period
+    of a window, a row without a hashtag tells each of its buckets that it is final.
     """
-    clock = _ClockState(spark, f"{out_dir}/state/clock")
-    windows = VersionedTable(spark, f"{out_dir}/state/windows")
-    totals = VersionedTable(spark, f"{out_dir}/state/totals")
-    log = PartitionedLog(spark, f"{out_dir}/updates")
-    console = PartitionedLog(spark, f"{out_dir}/console")
-    quarantine = PartitionedLog(spark, f"{out_dir}/quarantine")
+    start, end = F.col("window_start_ms"), F.col("window_start_ms") + F.lit(window_ms)
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        if clock.done(batch_id):
-            return
-        recs = _valid_batch(batch, registry, quarantine, batch_id)
-        clocked = clock.clocked(recs, batch_id).persist()
-        accepted = clocked.where(~F.col("_carried") & accepted_by_grace(window_ms, grace_ms))
-        delta = (occurrences(accepted, keep=["ts_ms"])
-                 .groupBy(floor_to(F.col("ts_ms"), window_ms).alias("window_start_ms"), "hashtag")
-                 .agg(F.count(F.lit(1)).alias("n")))
-        merged = _merge_counts(windows.read(before=batch_id), delta,
-                               ["window_start_ms", "hashtag"]).persist()
-        if accumulate:
-            inc = merged.where("changed").select(
-                "hashtag", ((F.col("count") - F.col("old")) * F.col("old")
-                            + (F.col("count") - F.col("old")) * (F.col("count") - F.col("old") + 1)
-                            / 2).cast("bigint").alias("n"))
-            inc = inc.groupBy("hashtag").agg(F.sum("n").alias("n"))
-            summed = _merge_counts(totals.read(before=batch_id), inc, ["hashtag"])
-            updates = summed.where("changed").select("hashtag", "count")
-            totals.commit(summed.select("hashtag", "count"), batch_id)
-        else:
-            updates = merged.where("changed").select("window_start_ms", "hashtag", "count")
-        log.write(updates.withColumn("key", result_key(F.col("hashtag"), registry))
-                  .withColumn("value", result_value(F.col("count"), registry)), batch_id)
-        console.write(labelled_lines(updates, label), batch_id)
+    def rows_of(clocked: DataFrame, earlier: DataFrame | None) -> DataFrame:
         final = _final_before(clocked, partitions, grace_ms)
-        still_open = merged if final is None else merged.where(
-            F.col("window_start_ms") + F.lit(window_ms) > final)
-        windows.commit(still_open.select("window_start_ms", "hashtag", "count"), batch_id)
-        clock.commit(clocked, batch_id)
-        merged.unpersist()
-        clocked.unpersist()
-
-    stream = topic_stream(spark, topic_path, max_files_per_trigger)
-    name = "accumulated_counts" if accumulate else "windowed_counts"
-    return _start(stream, name, checkpoint, step, trigger or {"processingTime": "1 second"})
-
-
-def start_partition_snapshots(spark: SparkSession, topic_path: str, registry: dict[int, dict],
-                              out_dir: str, checkpoint: str, interval_ms: int = 60_000,
-                              trigger: dict | None = None,
-                              max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Per-partition hashtag counts, with a snapshot of all of them each time a
-    partition's stream time enters a new interval.
-
-    Counts never reset. A tick fires at the first record (tagged or not)
-    whose stream time reaches a new interval; skipped intervals fire nothing.
-    """
-    clock = _ClockState(spark, f"{out_dir}/state/clock")
-    counts = VersionedTable(spark, f"{out_dir}/state/counts")
-    log = PartitionedLog(spark, f"{out_dir}/updates")
-    quarantine = PartitionedLog(spark, f"{out_dir}/quarantine")
+        kept = clocked.where(~F.col("carried") & accepted_by_grace(window_ms, grace_ms))
+        counts = (occurrences(kept, keep=["ts_ms"])
+                  .groupBy(floor_to(F.col("ts_ms"), window_ms).alias("window_start_ms"), "hashtag")
+                  .agg(F.count(F.lit(1)).alias("n")))
+        rows = counts.select(start, _bucket(buckets), "hashtag", "n", F.lit(final).cast("bigint").alias("final_ms"))
+        if final is None:
+            return rows
+        windows, before = rows.select(start), accepted.read()
+        if before is not None:
+            windows = windows.union(before.select(start))
+        windows = windows.where(end <= final)
+        already = _final_before(earlier, partitions, grace_ms)
+        if already is not None:
+            windows = windows.where(end > already)
+        return rows.unionByName(windows.distinct().select(
+            start, _every_bucket(buckets), F.lit(None).cast("string").alias("hashtag"),
+            F.lit(0).cast("bigint").alias("n"), F.lit(final).cast("bigint").alias("final_ms")))
+
+    return _start_clocked(spark, topic_path, registry, accepted, "accepting", checkpoint, rows_of, trigger,
+                          max_files_per_trigger)
+
+
+def _window_counts(spark: SparkSession, accepted: BatchLog, limit: int | None = None) -> DataFrame:
+    return (stream_files(spark, accepted.records, _schema(ACCEPTED_SCHEMA)).groupBy("window_start_ms", "bucket")
+            .transformWithStateInPandas(WindowCounts(limit), WindowCounts.OUTPUT, "Update", "None"))
+
+
+def _schema(ddl: str) -> T.StructType:
+    return T.StructType.fromDDL(ddl)
+
+
+def start_windowed_counts(spark: SparkSession, accepted: BatchLog, registry: dict[int, dict], results: Topic,
+                          checkpoint: str, trigger: dict | None = None,
+                          label: str | None = "KTable") -> StreamingQuery:
+    """Publish the count of every hashtag and window that changes, without the window's bounds."""
+    return _publish(_window_counts(spark, accepted), results, "windowed_counts", checkpoint,
+                    trigger or {"processingTime": "1 second"}, ["window_start_ms", "hashtag"],
+                    framed_records(registry), label)
+
+
+def start_accumulated_counts(spark: SparkSession, accepted: BatchLog, registry: dict[int, dict],
+                             results: Topic, checkpoint: str, window_ms: int = 30_000,
+                             trigger: dict | None = None, label: str | None = "KTable") -> StreamingQuery:
+    """Publish for each hashtag the running total of all window counts emitted for it."""
+    accepted_rows = stream_files(spark, accepted.records, _schema(ACCEPTED_SCHEMA)).where("hashtag is not null")
+    totals = accepted_rows.groupBy("hashtag").transformWithStateInPandas(
+        WindowTotals(window_ms), WindowTotals.OUTPUT, "Update", "None")
+    return _publish(totals, results, "accumulated_counts", checkpoint, trigger or {"processingTime": "1 second"},
+                    ["hashtag"], framed_records(registry), label)
+
+
+def start_trending(spark: SparkSession, accepted: BatchLog, out_dir: str, checkpoint: str, limit: int = 10,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Rank the top hashtags of each window once, when it is final."""
+    rankings = PartitionedLog(spark, out_dir)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        if clock.done(batch_id):
-            return
-        recs = _valid_batch(batch, registry, quarantine, batch_id)
-        prev_clock = clock.previous(batch_id)
-        clocked = clock.clocked(recs, batch_id).withColumn(
-            "tick_ms", floor_to(F.col("clock_ms"), interval_ms)).persist()
-        occ = occurrences(clocked.where(~F.col("_carried")),
-                          keep=["partition", "offset", "tick_ms"]).withColumn("n", F.lit(1).cast("bigint"))
-        prev_counts = counts.read(before=batch_id)
-        last_tick = None
-        if prev_clock is not None and prev_counts is not None:
-            # Earlier counts enter as weights on the carried row of their partition.
-            carried = prev_counts.join(prev_clock.select(
-                "partition", "last_offset", floor_to(F.col("clock_ms"), interval_ms).alias("tick_ms")), "partition")
-            occ = occ.unionByName(carried.select("partition", F.col("last_offset").alias("offset"),
-                                                 "tick_ms", "hashtag", F.col("count").alias("n")))
-        if prev_clock is not None:
-            last_tick = prev_clock.select("partition", "last_tick_ms")
-        snaps = fire_snapshots(clocked.select("partition", "offset", "tick_ms"), occ)
-        if last_tick is not None:
-            snaps = snaps.join(last_tick, "partition", "left").where(
-                F.col("last_tick_ms").isNull() | (F.col("tick_ms") > F.col("last_tick_ms"))
-            ).drop("last_tick_ms")
-        log.write(snaps.withColumn("key", result_key(F.col("hashtag"), registry))
-                  .withColumn("value", result_value(F.col("count"), registry)), batch_id)
-        new_counts = occ.groupBy("partition", "hashtag").agg(F.sum("n").alias("count"))
-        counts.commit(new_counts, batch_id)
-        clock.commit(clocked, batch_id, {"last_tick_ms": F.max("tick_ms")})
-        clocked.unpersist()
+        rankings.write(top_n(batch, ["window_start_ms"], limit), batch_id)
 
-    stream = topic_stream(spark, topic_path, max_files_per_trigger)
-    return _start(stream, "partition_snapshots", checkpoint, step,
-                  trigger or {"processingTime": "1 second"})
+    return _start(_window_counts(spark, accepted, limit), "trending_topics", checkpoint, step,
+                  trigger or {"processingTime": "1 second"}, "update")
 
 
-def start_trending(spark: SparkSession, topic_path: str, registry: dict[int, dict],
-                   out_dir: str, checkpoint: str, window_ms: int = 60_000,
-                   grace_ms: int = 86_400_000 - 60_000, limit: int = 10,
-                   partitions: int | None = None,
-                   trigger: dict | None = None,
-                   max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Top hashtags of each window, published once the window is final.
+def rank_open_windows(spark: SparkSession, out_dir: str, checkpoint: str, limit: int = 10) -> None:
+    """Rank the windows still open after a bounded input has been read completely.
 
-    A window is final when the stream time of all ``partitions`` of the topic has
-    passed its grace period; its counts can no longer change, so its ranking is
-    written once. ``flush_trending`` ranks the windows still open when a
-    bounded input has ended.
+    Their counts are read from the job's state. The rankings go to a step of their own,
+    which every call writes anew: if more input follows, the next call corrects them.
     """
-    clock = _ClockState(spark, f"{out_dir}/state/clock")
-    windows = VersionedTable(spark, f"{out_dir}/state/windows")
-    log = PartitionedLog(spark, f"{out_dir}/rankings")
-    quarantine = PartitionedLog(spark, f"{out_dir}/quarantine")
+    state = (spark.read.format("statestore").option("stateVarName", "counts").load(checkpoint)
+             .select("key.window_start_ms", "list_element.*"))
+    PartitionedLog(spark, out_dir).write(top_n(state, ["window_start_ms"], limit), STILL_OPEN_STEP)
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        if clock.done(batch_id):
-            return
-        recs = _valid_batch(batch, registry, quarantine, batch_id)
-        clocked = clock.clocked(recs, batch_id).persist()
-        accepted = clocked.where(~F.col("_carried") & accepted_by_grace(window_ms, grace_ms))
-        delta = (occurrences(accepted, keep=["ts_ms"])
-                 .groupBy(floor_to(F.col("ts_ms"), window_ms).alias("window_start_ms"), "hashtag")
-                 .agg(F.count(F.lit(1)).alias("n")))
-        merged = _merge_counts(windows.read(before=batch_id), delta,
-                               ["window_start_ms", "hashtag"]).persist()
-        limit_ms = _final_before(clocked, partitions, grace_ms)
-        final = F.lit(False) if limit_ms is None else (
-            F.col("window_start_ms") + F.lit(window_ms) <= limit_ms)
-        log.write(top_n(merged.where(final), ["window_start_ms"], limit)
-                  .select("window_start_ms", "rank", "hashtag", "count"), batch_id)
-        windows.commit(merged.where(~final).select("window_start_ms", "hashtag", "count"),
-                       batch_id)
-        clock.commit(clocked, batch_id)
-        merged.unpersist()
-        clocked.unpersist()
 
-    stream = topic_stream(spark, topic_path, max_files_per_trigger)
-    return _start(stream, "trending_topics", checkpoint, step,
-                  trigger or {"processingTime": "1 second"})
+# ------------------------------------------------------------ snapshots
 
 
-def flush_trending(spark: SparkSession, out_dir: str, limit: int = 10) -> None:
-    """Rank the windows still open after a bounded input has been read completely.
+def start_ticking(spark: SparkSession, topic_path: str, registry: dict[int, dict], ticked: BatchLog,
+                  checkpoint: str, interval_ms: int = 60_000, buckets: int = 4, trigger: dict | None = None,
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Count each batch's hashtags by partition and tick.
 
-    The rankings go to a step of their own, which every call writes anew: if more
-    input follows, the next call corrects them, and no window is ranked twice.
+    A tick fires at the first record (tagged or not) whose stream time reaches a new
+    interval; skipped intervals fire nothing. What follows that record counts as
+    ``after`` the tick's snapshot. A row without a hashtag asks each bucket for it.
     """
-    remaining = VersionedTable(spark, f"{out_dir}/state/windows").read()
-    if remaining is None:
-        return
-    PartitionedLog(spark, f"{out_dir}/rankings").write(
-        top_n(remaining, ["window_start_ms"], limit)
-        .select("window_start_ms", "rank", "hashtag", "count"), STILL_OPEN_STEP)
+    def rows_of(clocked: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        recs = clocked.withColumn("tick_ms", floor_to(F.col("clock_ms"), interval_ms))
+        first = recs.groupBy("partition", "tick_ms").agg(F.min(F.struct("offset", "carried")).alias("first"))
+        fires = first.where(~F.col("first.carried")).select("partition", "tick_ms", F.col("first.offset").alias("at"))
+        counts = (occurrences(recs.where(~F.col("carried")), keep=["partition", "offset", "tick_ms"])
+                  .join(fires, ["partition", "tick_ms"], "left")
+                  .withColumn("after", F.coalesce(F.col("offset") > F.col("at"), F.lit(True)))
+                  .groupBy("partition", "tick_ms", "after", "hashtag").agg(F.count(F.lit(1)).alias("n")))
+        return counts.select("partition", _bucket(buckets), "tick_ms", "after", "hashtag", "n").unionByName(
+            fires.select("partition", _every_bucket(buckets), "tick_ms", F.lit(False).alias("after"),
+                         F.lit(None).cast("string").alias("hashtag"), F.lit(0).cast("bigint").alias("n")))
+
+    return _start_clocked(spark, topic_path, registry, ticked, "ticking", checkpoint, rows_of, trigger,
+                          max_files_per_trigger)
+
+
+def start_partition_snapshots(spark: SparkSession, ticked: BatchLog, registry: dict[int, dict], results: Topic,
+                              checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Publish all hashtag counts of a topic partition at every tick; counts never reset."""
+    snapshots = (stream_files(spark, ticked.records, _schema(TICKED_SCHEMA)).groupBy("partition", "bucket")
+                 .transformWithStateInPandas(PartitionCounts(), PartitionCounts.OUTPUT, "Update", "None")
+                 .withColumnRenamed("partition", "source_partition"))
+    return _publish(snapshots, results, "partition_snapshots", checkpoint, trigger or {"processingTime": "1 second"},
+                    ["tick_ms", "source_partition", "hashtag"], framed_records(registry), None)
 
 
 # ------------------------------------------------------------ copies and upserts
@@ -398,6 +430,13 @@ def start_mirror(spark: SparkSession, topic_path: str, table_dir: str, checkpoin
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def _merge_counts(prev: DataFrame | None, delta: DataFrame, keys: list[str]) -> DataFrame:
+    """The counts of the previous table plus ``n`` of every key in ``delta``."""
+    added = delta.select(*keys, F.col("n").alias("count"))
+    both = added if prev is None else prev.select(*keys, "count").unionByName(added)
+    return both.groupBy(*keys).agg(F.sum("count").alias("count"))
+
+
 def start_window_upsert(spark: SparkSession, archive_path: str, out_dir: str, checkpoint: str,
                         archive_schema: T.StructType, window_ms: int = 30_000,
                         trigger: dict | None = None,

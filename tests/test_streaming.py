@@ -4,22 +4,36 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tagflow.operators.hashtags import occurrences
+from tagflow.plans.topics import current_counts
 from tagflow.sources.avro_decode import load_registry
-from tagflow.sources.tables import read_registry, table_path
+from tagflow.sources.feed import parse_lines
+from tagflow.sources.tables import read_registry, read_table, table_path
+from tagflow.sources.topics import ENVELOPE_SCHEMA, read_topic, valid_tweets, validate_tweets
 from tagflow.streaming import jobs
+from tagflow.streaming.topic_log import BatchLog, Topic
+
+
+@pytest.fixture(scope="module", autouse=True)
+def few_state_partitions(spark):
+    """Small inputs need few state stores; a job keeps the number it started with."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 @pytest.fixture(scope="module")
 def split_topic(sf_dir, tmp_path_factory):
-    """The tweet topic cut into three files by offset, as three landings."""
+    """The start of the tweet topic cut into two files by offset, as two landings."""
     import os
     import time
 
     folder = tmp_path_factory.mktemp("topic")
     table = pq.read_table(table_path(sf_dir, "tweet_log"))
     table = table.sort_by([("offset", "ascending"), ("partition", "ascending")])
-    n = table.num_rows
-    for i, (lo, hi) in enumerate([(0, n // 3), (n // 3, 2 * n // 3), (2 * n // 3, n)]):
+    n = 400
+    for i, (lo, hi) in enumerate([(0, n // 2), (n // 2, n)]):
         path = folder / f"part-{i}.parquet"
         pq.write_table(table.slice(lo, hi - lo), str(path))
         t = time.time() - 100 + i
@@ -27,42 +41,100 @@ def split_topic(sf_dir, tmp_path_factory):
     return str(folder)
 
 
-def _final(spark, out, keys):
-    return {tuple(r[k] for k in keys): r["count"]
-            for r in jobs.latest_published(spark, f"{out}/updates", keys).collect()}
+NOW = {"availableNow": True}
+
 
+def _final(topic, keys):
+    return {tuple(r[k] for k in keys): r["count"] for r in jobs.latest_published(topic, keys).collect()}
 
-def test_windowed_job_batches_and_restart(spark, sf_dir, split_topic, tmp_path):
+
+def _land(source, folder, number):
+    """Copy one file of a landed topic into the folder that the jobs watch."""
+    import os
+    import shutil
+
+    os.makedirs(folder, exist_ok=True)
+    shutil.copy2(f"{source}/part-{number}.parquet", folder)
+
+
+def test_jobs_stopped_halfway_give_the_result_of_one_run(spark, sf_dir, split_topic, tmp_path):
     registry = load_registry(read_registry(spark, sf_dir))
-    keys = ["window_start_ms", "hashtag"]
-    one = str(tmp_path / "one")
-    jobs.run(jobs.start_windowed_counts(spark, table_path(sf_dir, "tweet_log"), registry, one,
-                                        one + "/ckpt", trigger={"availableNow": True}))
-    many = str(tmp_path / "many")
-    # Two files, a stop, then the rest from the same checkpoint.
-    for _ in range(2):
-        jobs.run(jobs.start_windowed_counts(spark, split_topic, registry, many, many + "/ckpt",
-                                            trigger={"availableNow": True},
-                                            max_files_per_trigger=2))
-    assert spark.read.parquet(f"{many}/updates").select("batch_id").distinct().count() == 2
-    assert _final(spark, many, keys) == _final(spark, one, keys)
-
-
-def test_running_counts_batches(spark, sf_dir, split_topic, tmp_path):
+
+    def run_all(topic_path, out):
+        accepted, ticked = BatchLog(spark, f"{out}/accepted"), BatchLog(spark, f"{out}/ticked")
+        topics = {n: Topic(spark, f"{out}/{n}") for n in ("running", "windows", "totals", "snapshots")}
+        jobs.run(jobs.start_running_counts(spark, topic_path, registry, topics["running"], f"{out}/c0", "avro", NOW))
+        jobs.run(jobs.start_accepting(spark, topic_path, registry, accepted, f"{out}/c1", trigger=NOW))
+        jobs.run(jobs.start_windowed_counts(spark, accepted, registry, topics["windows"], f"{out}/c2", NOW))
+        jobs.run(jobs.start_accumulated_counts(spark, accepted, registry, topics["totals"], f"{out}/c3", trigger=NOW))
+        jobs.run(jobs.start_ticking(spark, topic_path, registry, ticked, f"{out}/c4", trigger=NOW))
+        jobs.run(jobs.start_partition_snapshots(spark, ticked, registry, topics["snapshots"], f"{out}/c5", NOW))
+        return topics
+
+    whole = run_all(split_topic, str(tmp_path / "whole"))
+    landed, parts = str(tmp_path / "landed"), str(tmp_path / "parts")
+    for number in range(2):  # every run ends before the next file lands
+        _land(split_topic, landed, number)
+        halves = run_all(landed, parts)
+    for name, keys in [("running", ["hashtag"]), ("windows", ["window_start_ms", "hashtag"]), ("totals", ["hashtag"]),
+                       ("snapshots", ["source_partition", "tick_ms", "hashtag"])]:
+        assert _final(halves[name], keys) == _final(whole[name], keys), name
+    snapshots = [t["snapshots"].read().count() for t in (whole, halves)]
+    assert snapshots[0] == snapshots[1]  # none is published twice
+
+    # Offsets count up without gaps, over all batches; another reader finds the same counts.
+    for topic in halves.values():
+        ends = topic.read().groupBy("partition").agg(F.count("*").alias("n"), F.countDistinct("offset").alias("d"),
+                                                     F.max("offset").alias("last")).collect()
+        assert all(r.n == r.d == r.last + 1 for r in ends)
+    envelopes = halves["running"].read().select(*ENVELOPE_SCHEMA.names)
+    read_back = {(r.hashtag,): r["count"] for r in current_counts(envelopes).collect()}
+    assert read_back == _final(halves["running"], ["hashtag"])
+
+
+def test_running_counts_equal_a_batch_count(spark, sf_dir, tmp_path):
     registry = load_registry(read_registry(spark, sf_dir))
-    out = str(tmp_path / "rc")
-    jobs.run(jobs.start_running_counts(spark, split_topic, registry, out, out + "/ckpt", "avro",
-                                       {"availableNow": True}, max_files_per_trigger=1))
-    got = _final(spark, out, ["hashtag"])
-    from tagflow.sources.topics import valid_tweets, read_topic
-    from tagflow.operators.hashtags import occurrences
+    results = Topic(spark, str(tmp_path / "counts"))
+    jobs.run(jobs.start_running_counts(spark, table_path(sf_dir, "tweet_log"), registry, results,
+                                       str(tmp_path / "c"), "plain", NOW, label="Counts"))
     tweets = valid_tweets(read_topic(spark, table_path(sf_dir, "tweet_log")), registry,
                           ["hashtags"]).select(F.col("tweet.hashtags").alias("hashtags"))
-    want = {(r.hashtag,): r["count"] for r in occurrences(tweets, keep=[]).groupBy("hashtag")
-            .count().collect()}
-    assert got == want
-    lines = spark.read.parquet(f"{out}/console").first().line
-    assert lines.startswith("[KTable]: ")
+    want = {(r.hashtag,): r["count"] for r in occurrences(tweets, keep=[]).groupBy("hashtag").count().collect()}
+    assert _final(results, ["hashtag"]) == want
+    lines = jobs.labelled_lines(spark.createDataFrame([("a", 2)], "hashtag string, count bigint"), "Counts")
+    assert lines.first().line == "[Counts]: a, 2"
+
+
+def test_a_replayed_batch_is_published_once(spark, tmp_path):
+    topic = Topic(spark, str(tmp_path / "topic"), partitions=2)
+    rows = spark.range(100).select(F.encode((F.col("id") % 7).cast("string"), "UTF-8").alias("key"),
+                                   F.lit(None).cast("binary").alias("value"), "id")
+    for batch_id in (0, 1, 1, 0):
+        topic.publish(rows, batch_id, ["id"])
+    got = topic.read()
+    assert got.count() == 200
+    assert got.select("partition", "offset").distinct().count() == 200
+    assert got.groupBy("key").agg(F.countDistinct("partition").alias("n")).where("n > 1").count() == 0
+
+
+def test_feed_text_becomes_tweets_once(spark, sf_dir, tmp_path):
+    """Feed files land between runs; every status is appended once, bad lines are set aside."""
+    registry = load_registry(read_registry(spark, sf_dir))
+    feed = read_table(spark, sf_dir, "feed_lines").limit(300).toPandas()
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    tweets, bad = Topic(spark, str(tmp_path / "tweets")), BatchLog(spark, str(tmp_path / "bad"))
+    for number, part in enumerate((feed[:150], feed[150:])):
+        text = "".join(line.replace("\n", " ").replace("\r", " ") + "\n" for line in part["line"])
+        (folder / f"{number}.txt").write_text(text)
+        jobs.run(jobs.start_feed_ingest(jobs.feed_text(spark, str(folder)), registry, tweets, bad,
+                                        str(tmp_path / "c"), NOW))
+    kinds = parse_lines(spark.createDataFrame(feed[["line"]])).groupBy("kind").count().collect()
+    kinds = {r.kind: r["count"] for r in kinds}
+    assert tweets.read().count() == kinds["status"] > 0
+    assert bad.read().count() == kinds.get("malformed", 0) + kinds.get("incomplete_status", 0)
+    read_back = validate_tweets(tweets.read().select(*ENVELOPE_SCHEMA.names), registry, [])
+    assert read_back.where("reason is not null").count() == 0
 
 
 def _made_up_record(spark, registry, tag, partition, offset, ms, key=b"\x00\x00"):
@@ -83,31 +155,47 @@ def _made_up_record(spark, registry, tag, partition, offset, ms, key=b"\x00\x00"
     return bytearray(key), value, "twitter", partition, offset, at
 
 
-def test_partitions_that_arrive_later_add_to_old_windows(spark, sf_dir, tmp_path):
-    """Two partitions land in two files; the second still has records for the first window."""
+def _land_records(spark, registry, folder, number, records):
     import os
 
-    from tagflow.sources.topics import ENVELOPE_SCHEMA
+    rows = [_made_up_record(spark, registry, *r) for r in records]
+    path = str(folder / f"{number}.parquet")
+    os.makedirs(folder, exist_ok=True)
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).toPandas().to_parquet(path, coerce_timestamps="us")
+    os.utime(path, (1_700_000_000 + number, 1_700_000_000 + number))
 
+
+def test_partitions_that_arrive_later_add_to_old_windows(spark, sf_dir, tmp_path):
+    """Two partitions land in two files; the second still has records for the first window."""
     registry = load_registry(read_registry(spark, sf_dir))
     day = 86_400_000
-    landings = [[("Tag", 0, 0, 1_000), ("late", 0, 1, 2 * day)], [("tag", 1, 0, 2_000)]]
-    for n, records in enumerate(landings):
-        rows = [_made_up_record(spark, registry, *r) for r in records]
-        path = str(tmp_path / "topic" / f"{n}.parquet")
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        frame = spark.createDataFrame(rows, ENVELOPE_SCHEMA).toPandas()
-        frame.to_parquet(path, coerce_timestamps="us")
-        os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
+    _land_records(spark, registry, tmp_path / "topic", 0, [("Tag", 0, 0, 1_000), ("late", 0, 1, 2 * day)])
+    _land_records(spark, registry, tmp_path / "topic", 1, [("tag", 1, 0, 2_000)])
     for files in (1, 10):
         out = str(tmp_path / f"out-{files}")
-        jobs.run(jobs.start_windowed_counts(spark, str(tmp_path / "topic"), registry, out, out + "/c",
-                                            trigger={"availableNow": True}, max_files_per_trigger=files))
-        assert sorted(_final(spark, out, ["hashtag"]).items()) == [(("late",), 1), (("tag",), 2)]
-        top = str(tmp_path / f"top-{files}")
-        jobs.run(jobs.start_trending(spark, str(tmp_path / "topic"), registry, top, top + "/c",
-                                     trigger={"availableNow": True}, max_files_per_trigger=files))
+        accepted, counts = BatchLog(spark, f"{out}/accepted"), Topic(spark, f"{out}/counts")
+        jobs.run(jobs.start_accepting(spark, str(tmp_path / "topic"), registry, accepted, out + "/c1",
+                                      partitions=2, trigger=NOW, max_files_per_trigger=files))
+        jobs.run(jobs.start_windowed_counts(spark, accepted, registry, counts, out + "/c2", NOW))
+        assert sorted(_final(counts, ["hashtag"]).items()) == [(("late",), 1), (("tag",), 2)]
         for _ in range(2):
-            jobs.flush_trending(spark, top)
-        ranked = spark.read.parquet(f"{top}/rankings").collect()
+            jobs.run(jobs.start_trending(spark, accepted, out + "/top", out + "/c3", trigger=NOW))
+            jobs.rank_open_windows(spark, out + "/top", out + "/c3")
+        ranked = spark.read.parquet(out + "/top").collect()
         assert sorted((r.hashtag, r["rank"], r["count"]) for r in ranked) == [("late", 1, 1), ("tag", 1, 2)]
+
+
+def test_final_windows_are_ranked_once_and_forgotten(spark, sf_dir, tmp_path):
+    registry = load_registry(read_registry(spark, sf_dir))
+    accepted, top, state = BatchLog(spark, str(tmp_path / "accepted")), str(tmp_path / "top"), str(tmp_path / "c2")
+    landings = [[("a", 0, 0, 1_000), ("b", 0, 1, 2_000), ("a", 0, 2, 3_000)], [("c", 0, 3, 200_000)],
+                [("late", 0, 4, 4_000), ("d", 0, 5, 201_000)]]
+    for number, records in enumerate(landings):
+        _land_records(spark, registry, tmp_path / "topic", number, records)
+        jobs.run(jobs.start_accepting(spark, str(tmp_path / "topic"), registry, accepted, str(tmp_path / "c1"),
+                                      60_000, 60_000, partitions=1, trigger=NOW))
+        jobs.run(jobs.start_trending(spark, accepted, top, state, trigger=NOW))
+    final = sorted((r.hashtag, r["rank"], r["count"]) for r in spark.read.parquet(top).collect())
+    assert final == [("a", 1, 2), ("b", 2, 1)]
+    still_open = spark.read.format("statestore").option("stateVarName", "counts").load(state)
+    assert {r.list_element.hashtag for r in still_open.collect()} == {"c", "d"}
