@@ -9,6 +9,7 @@ from tagflow.functions import avro
 from tagflow.functions.tags import epoch_ms
 from tagflow.operators.ordering import prefix_max
 from tagflow.plans.feed import encode_tweet_records
+from tagflow.session import new_run_dir
 from tagflow.sources.avro_decode import load_registry, render_batches
 from tagflow.sources.tables import archive_records, read_registry, table_path
 from tagflow.sources.topics import read_topic, validate_tweets
@@ -104,6 +105,38 @@ def result_topic_current(spark: SparkSession, sf_dir: str) -> DataFrame:
     return current_counts(read_topic(spark, table_path(sf_dir, "count_log")))
 
 
+def split_count_records(records: DataFrame) -> DataFrame:
+    """Result records with the ``job`` whose encoding they have, and why if they have neither.
+
+    The running count job writes plain keys and values, the windowed one framed ones.
+    A null value is a deletion and has no count.
+    """
+    key, value = F.col("key"), F.col("value")
+    framed = F.coalesce(avro.magic_byte(key) == 0, F.lit(False))
+    decoded = avro.framed_string(records.withColumn("framed", framed), "key", RESULT_KEY_SCHEMA_ID, "framed_tag")
+    decoded = avro.framed_long(decoded, "value", RESULT_VALUE_SCHEMA_ID, "framed_count")
+    tag = F.when(F.col("framed"), F.col("framed_tag")).otherwise(key)
+    decoded = decoded.withColumn("hashtag", F.try_validate_utf8(tag.cast("string"))).withColumn(
+        "count", F.when(F.col("framed"), F.col("framed_count")).otherwise(avro.be_long(value)))
+    reason = (F.when(key.isNull(), "null_key").when(F.col("hashtag").isNull(), "bad_key")
+              .when(value.isNotNull() & F.col("count").isNull(), "bad_value"))
+    return decoded.select("partition", "offset", F.when(F.col("framed"), "windowed").otherwise("running").alias("job"),
+                          "hashtag", "count", reason.alias("reason"), "key", "value")
+
+
+def split_shared_result_topic(spark: SparkSession, sf_dir: str, topic: str = "trending-topic-2") -> DataFrame:
+    """The records that two count jobs wrote to one topic, each job's in a folder of its own.
+
+    Records that fit neither encoding go to a third folder with their reason.
+    """
+    records = read_topic(spark, table_path(sf_dir, "count_log")).where(F.col("topic") == topic)
+    folder = f"{new_run_dir(spark, 'split_results')}/records"
+    output = F.when(F.col("reason").isNull(), F.col("job")).otherwise("quarantine")
+    split_count_records(records).withColumn("output", output).write.partitionBy("output").parquet(folder)
+    return spark.read.parquet(folder).where(F.col("output") != "quarantine").select(
+        "partition", "offset", "job", "hashtag", "count")
+
+
 def replay_archive_to_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archived typed tweets re-encoded as framed Avro key and value records."""
     registry = _registry(spark, sf_dir)

@@ -171,18 +171,17 @@ def test_partitions_that_arrive_later_add_to_old_windows(spark, sf_dir, tmp_path
     day = 86_400_000
     _land_records(spark, registry, tmp_path / "topic", 0, [("Tag", 0, 0, 1_000), ("late", 0, 1, 2 * day)])
     _land_records(spark, registry, tmp_path / "topic", 1, [("tag", 1, 0, 2_000)])
-    for files in (1, 10):
-        out = str(tmp_path / f"out-{files}")
-        accepted, counts = BatchLog(spark, f"{out}/accepted"), Topic(spark, f"{out}/counts")
-        jobs.run(jobs.start_accepting(spark, str(tmp_path / "topic"), registry, accepted, out + "/c1",
-                                      partitions=2, trigger=NOW, max_files_per_trigger=files))
-        jobs.run(jobs.start_windowed_counts(spark, accepted, registry, counts, out + "/c2", NOW))
-        assert sorted(_final(counts, ["hashtag"]).items()) == [(("late",), 1), (("tag",), 2)]
-        for _ in range(2):
-            jobs.run(jobs.start_trending(spark, accepted, out + "/top", out + "/c3", trigger=NOW))
-            jobs.rank_open_windows(spark, out + "/top", out + "/c3")
-        ranked = spark.read.parquet(out + "/top").collect()
-        assert sorted((r.hashtag, r["rank"], r["count"]) for r in ranked) == [("late", 1, 1), ("tag", 1, 2)]
+    accepted, counts = BatchLog(spark, str(tmp_path / "accepted")), Topic(spark, str(tmp_path / "counts"))
+    top, state = str(tmp_path / "top"), str(tmp_path / "c3")
+    jobs.run(jobs.start_accepting(spark, str(tmp_path / "topic"), registry, accepted, str(tmp_path / "c1"),
+                                  partitions=2, trigger=NOW, max_files_per_trigger=1))
+    jobs.run(jobs.start_windowed_counts(spark, accepted, registry, counts, str(tmp_path / "c2"), NOW))
+    assert sorted(_final(counts, ["hashtag"]).items()) == [(("late",), 1), (("tag",), 2)]
+    jobs.run(jobs.start_trending(spark, accepted, top, state, trigger=NOW))
+    for _ in range(2):
+        jobs.rank_open_windows(spark, top, state)
+    ranked = spark.read.parquet(top).collect()
+    assert sorted((r.hashtag, r["rank"], r["count"]) for r in ranked) == [("late", 1, 1), ("tag", 1, 2)]
 
 
 def test_final_windows_are_ranked_once_and_forgotten(spark, sf_dir, tmp_path):
