@@ -22,23 +22,18 @@ def _registry(spark: SparkSession, sf_dir: str) -> dict[int, dict]:
     return load_registry(read_registry(spark, sf_dir))
 
 
-def validate_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every tweet topic record with the first reason it fails validation (null if valid)."""
-    registry = _registry(spark, sf_dir)
-    log = read_topic(spark, table_path(sf_dir, "tweet_log"))
-    return validate_tweets(log, registry, fields=[]).select("partition", "offset", "reason")
-
-
-def write_validated(checked: DataFrame, valid_path: str, quarantine_path: str) -> None:
-    """Write valid records onward and quarantined ones, with their reason, separately."""
-    checked.persist()
-    try:
-        (checked.where(F.col("reason").isNull()).drop("reason", "tweet")
-         .write.mode("append").parquet(valid_path))
-        (checked.where(F.col("reason").isNotNull()).drop("tweet")
-         .write.mode("append").parquet(quarantine_path))
-    finally:
-        checked.unpersist()
+def validate_records(spark: SparkSession, sf_dir: str, fail_fast: bool = False) -> DataFrame:
+    """Every tweet topic record with the first reason it fails validation (null if valid).
+
+    Valid and quarantined records are written to folders of their own. With
+    ``fail_fast`` the first bad record stops the run instead.
+    """
+    checked = validate_tweets(read_topic(spark, table_path(sf_dir, "tweet_log")), _registry(spark, sf_dir),
+                              fields=[], fail_fast=fail_fast).drop("tweet")
+    folder = f"{new_run_dir(spark, 'validated')}/records"
+    output = F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
+    checked.withColumn("output", output).write.partitionBy("output").parquet(folder)
+    return spark.read.parquet(folder).select("partition", "offset", "reason")
 
 
 def topic_partition_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
