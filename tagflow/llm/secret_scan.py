@@ -28,6 +28,7 @@ ASSIGN_HINTS = (b"passw", b"secret", b"token", b"api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+JOINTS = frozenset("+/_=-")  # characters that may join a secret to its neighbours
 WINDOW = 20
 # Least entropy, in bits a character, of a window of one class of characters.
 CLASSES = [(frozenset("0123456789abcdefABCDEF"), 3.0),
@@ -74,10 +75,23 @@ def random_stretches(run: str, window: int = WINDOW) -> list[tuple[int, int]]:
     return found
 
 
+def blanked(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` with spaces for the spans and for one joining character on each side of them."""
+    parts, at = [], 0
+    for start, end in sorted(spans):
+        start = max(start - (text[start - 1:start] in JOINTS), at)
+        end += text[end:end + 1] in JOINTS
+        if end > start:
+            parts += [text[at:start], " " * (end - start)]
+            at = end
+    return "".join(parts) + text[at:]
+
+
 def find_secrets(data: bytes) -> list[tuple[int, int, int]]:
     """Spans (start, kind, end) in code points, sorted; ``kind`` indexes KINDS.
 
-    High-entropy spans that touch a span of a fixed form are left out.
+    Entropy is measured outside the fixed forms, so that a key joined to one is
+    found, but not the label of a checksum.
     """
     text = data.decode("utf-8", "replace")
     spans = []
@@ -89,11 +103,12 @@ def find_secrets(data: bytes) -> list[tuple[int, int, int]]:
     for at, run in runs:
         spans += [(at + m.start(), 1, at + m.end()) for m in ACCESS.finditer(run)]
         spans += [(at + m.start(), 2, at + m.end()) for m in HEX.finditer(run)]
-    known = list(spans)
+    if spans:
+        rest = blanked(text, [(start, end) for start, _, end in spans])
+        runs = [(m.start(), m[0]) for m in CANDIDATE.finditer(rest)]
     for at, run in runs:
         if not ALLOWED.fullmatch(run):
-            spans += [(at + a, 3, at + b) for a, b in random_stretches(run)
-                      if all(at + b <= start or end <= at + a for start, _, end in known)]
+            spans += [(at + a, 3, at + b) for a, b in random_stretches(run)]
     return sorted(spans)
 
 

@@ -45,6 +45,19 @@ def test_moving_entropy_matches_counting_each_window():
         assert found == covered
 
 
+def test_keys_joined_to_fixed_forms_are_found():
+    access, checksum = "AKIA" + "Z9" * 8, "0a1b2c3d4e5f" * 3
+    for known in (access, checksum):
+        n = len(known)
+        kind = 1 if known == access else 2
+        for joint in "/_-=+":
+            assert secret_scan.find_secrets(f"{known}{joint}{KEY}".encode()) == [(0, kind, n), (n + 1, 3, n + 1 + len(KEY))]
+            assert secret_scan.find_secrets(f"{KEY}{joint}{known}".encode()) == [
+                (0, 3, len(KEY)), (len(KEY) + 1, kind, len(KEY) + 1 + n)]
+    assert secret_scan.redacted(f"{access}/{KEY}".encode()) == "[access removed]/[entropy removed]"
+    assert secret_scan.find_secrets(f"sha256={checksum}".encode()) == [(7, 2, 7 + len(checksum))]
+
+
 def test_random_keys_are_found_and_harmless_runs_are_not(spark):
     harmless = ["123e4567-e89b-12d3-a456-426614174000", "internationalisation-and-localisation",
                 "a/path/to/2024/report/with/many/parts", "=" * 40, "EXAMPLE" + KEY]
