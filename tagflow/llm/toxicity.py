@@ -4,7 +4,8 @@ Five small transducers read the words of a clause one after another. The first m
 words to symbols: insult, threat, target (someone addressed), negation, reported
 speech, or other. The others rewrite attacks in the light of what stands before
 them: negated, reported, or aimed at a target. Composed, they are one transition
-table that turns each attack into one kind of match. Insulting words and stems are
+table that turns each attack into one kind of match. The target of a threat often
+follows it, so one transducer also reads backwards. Insulting words and stems are
 learned from labelled documents; so are the weights of the kinds of match.
 """
 
@@ -66,7 +67,17 @@ def compose(*machines: list[list[tuple[int, int]]]) -> list[list[tuple[int, int]
 
 # Reported speech holds to the end of its clause, here as far as any clause goes.
 _REPORTED = [[(int(read == REPORT or state), state) for read in range(6)] for state in (0, 1)]
-GRAMMAR = compose(_countdown(NEGATION, NEGATION_REACH), _REPORTED, _countdown(TARGET, TARGET_REACH))
+_AIMED = _countdown(TARGET, TARGET_REACH)
+GRAMMAR = compose(_countdown(NEGATION, NEGATION_REACH), _REPORTED, _AIMED)
+
+
+def _targets_ahead(symbols: list[int]) -> list[int]:
+    """For each word, 1 if a target follows within reach, else 0."""
+    state, found = 0, []
+    for symbol in reversed(symbols):
+        state, ahead = _AIMED[state][symbol]
+        found.append(ahead)
+    return found[::-1]
 
 
 @dataclass
@@ -80,7 +91,7 @@ class Model:
     known: dict[str, tuple[int, float]] = field(default_factory=dict, repr=False)
 
     def read(self, word: str) -> tuple[int, float]:
-        """The lexicon transducer: a word's symbol and strength."""
+        """The lexicon transducer: a word's symbol and learned strength."""
         found = self.known.get(word)
         if found is None:
             if len(self.known) > 1 << 19:
@@ -89,25 +100,28 @@ class Model:
             strength = max([self.words.get(low, 0.0), *(self.stems.get(low[:n], 0.0)
                                                         for n in STEMS if n <= len(low))])
             symbol = CLOSED.get(low, OTHER)
-            if symbol == THREAT:
-                strength = max(strength, 1.0)
-            elif strength:
+            if strength and symbol != THREAT:
                 symbol = INSULT
             found = self.known[word] = symbol, strength
         return found
 
     def matches(self, text: str) -> np.ndarray:
-        """Summed strength of the attacks of each kind; threats count if aimed at someone."""
+        """Summed strength of the attacks of each kind.
+
+        A threat aimed at someone counts 1 at least, any other only what was learned of it.
+        """
         total = np.zeros(len(KINDS))
         for clause in CLAUSES.split(text):
-            symbols = list(map(self.read, WORDS.findall(clause)))
-            if not any(strength for _, strength in symbols):
+            words = list(map(self.read, WORDS.findall(clause)))
+            if not any(strength or symbol == THREAT for symbol, strength in words):
                 continue
             state = 0
-            for symbol, strength in symbols:
+            for (symbol, strength), ahead in zip(words, _targets_ahead([symbol for symbol, _ in words])):
                 state, kind = GRAMMAR[state][symbol]
-                if strength and (symbol == INSULT or kind & 1):
-                    total[kind] += strength
+                if symbol == THREAT:
+                    kind |= ahead
+                    strength = max(strength, float(kind & 1))
+                total[kind] += strength
         return total
 
     def score(self, text: str) -> float:

@@ -39,6 +39,16 @@ def test_grammar_tells_kinds_of_match_apart():
     assert model.matches("kill time").sum() == 0 < model.matches("you i kill").sum()
 
 
+def test_threats_find_their_target_on_either_side():
+    model = toxicity.Model()
+    kinds = {text: [k for k, n in zip(toxicity.KINDS, model.matches(text)) if n] for text in
+             ["i will kill you", "we will hurt them", "i will not hurt you", "kill all of the old you",
+              "kill time. you wait", "i will kill the old trees"]}
+    assert list(kinds.values()) == [[(0, 0, 1)], [(0, 0, 1)], [(1, 0, 1)], [], [], []]
+    assert model.score("i will kill you") > model.score("i will see you")
+    assert toxicity.Model({"kill": 2.0}).matches("i will kill everyone").tolist() == [2.0] + [0.0] * 7
+
+
 def test_forward_backward_matches_all_paths():
     rng = np.random.default_rng(0)
     scores, moves, sizes = rng.normal(size=(3, 4, 3)), rng.normal(size=(3, 3)), np.array([4, 1, 3])
