@@ -4,7 +4,8 @@ Beside three fixed forms, every long run of key-like characters is scanned with
 sliding window. The window's Shannon entropy is kept up to date from symbol counts
 as it moves. Each character class has its own threshold, because a random
 hexadecimal string carries fewer bits a character than a random base-64 one. Runs
-that an allow-list knows as harmless are passed over.
+that an allow-list knows as harmless are passed over, and so are made-up keys that
+say so, but not what stands beside them.
 """
 
 from __future__ import annotations
@@ -39,9 +40,13 @@ CLASSES = [(frozenset("0123456789abcdefABCDEF"), 3.0),
 ALLOWED = re.compile(
     r"[^0-9]*|[0-9_=+/-]*"                                          # words, numbers and rulers
     r"|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"          # universally unique ids
-    r"|.*(?i:example|sample|placeholder|dummy|redacted|changeme|xxxx).*"
     r"|([A-Za-z]+|[0-9]+)([_/=-]([A-Za-z]+|[0-9]+))+")              # names, dates and paths
 
+SAMPLE = re.compile(r"(?i:example|sample|placeholder|dummy|redacted|changeme)|xxxx|XXXX")
+# What such a word speaks for: the letters and digits around it, or the well-known key of AWS's manuals.
+PART = re.compile(r"wJalrXUtnFEMI/K7MDENG/bPxRfiCY[A-Za-z]+|[A-Za-z0-9]+")
+LONGEST_SAMPLE = 100  # in longer random text, such a word is there by chance
+
 
 def random_stretches(run: str, window: int = WINDOW) -> list[tuple[int, int]]:
     """Parts of ``run`` covered by windows whose entropy reaches that of their class."""
@@ -87,6 +92,26 @@ def blanked(text: str, spans: list[tuple[int, int]]) -> str:
     return "".join(parts) + text[at:]
 
 
+def random_keys(run: str) -> list[tuple[int, int]]:
+    """High-entropy parts of ``run`` that are neither harmless nor samples."""
+    if ALLOWED.fullmatch(run):
+        return []
+    found = random_stretches(run)
+    if not found or not SAMPLE.search(run):
+        return found
+    samples = [m.span() for m in PART.finditer(run)
+               if m.end() - m.start() <= LONGEST_SAMPLE and SAMPLE.search(m[0])]
+    rest = blanked(run, samples)
+    keys = []
+    for start, end in found:
+        if end - start > LONGEST_SAMPLE:
+            keys.append((start, end))
+        else:
+            keys += [(start + m.start() + a, start + m.start() + b) for m in CANDIDATE.finditer(rest[start:end])
+                     if not ALLOWED.fullmatch(m[0]) for a, b in random_stretches(m[0])]
+    return keys
+
+
 def find_secrets(data: bytes) -> list[tuple[int, int, int]]:
     """Spans (start, kind, end) in code points, sorted; ``kind`` indexes KINDS.
 
@@ -107,8 +132,7 @@ def find_secrets(data: bytes) -> list[tuple[int, int, int]]:
         rest = blanked(text, [(start, end) for start, _, end in spans])
         runs = [(m.start(), m[0]) for m in CANDIDATE.finditer(rest)]
     for at, run in runs:
-        if not ALLOWED.fullmatch(run):
-            spans += [(at + a, 3, at + b) for a, b in random_stretches(run)]
+        spans += [(at + a, 3, at + b) for a, b in random_keys(run)]
     return sorted(spans)
 
 

@@ -58,6 +58,21 @@ def test_keys_joined_to_fixed_forms_are_found():
     assert secret_scan.find_secrets(f"sha256={checksum}".encode()) == [(7, 2, 7 + len(checksum))]
 
 
+def test_sample_words_speak_only_for_their_own_part():
+    for run in (f"/examples/deploy/{KEY}", f"sample_rate_key={KEY}", f"{KEY}/dummy", f"{KEY}-EXAMPLE{KEY}"):
+        at = run.index(KEY)
+        covered = {k for a, _, b in secret_scan.find_secrets(run.encode()) for k in range(a, b)}
+        assert covered >= set(range(at, at + len(KEY))), run
+    blob = "".join(random.Random(3).choices("abcdefghijkmnpqrstuvwyzABCDEFGHJKLMNPQRSTUVWYZ23456789+/", k=600))
+    for long in (blob, blob.replace("/", "a").replace("+", "b")):
+        run = long[:300] + "xxxx" + long[300:]
+        found = [(a, b) for a, _, b in secret_scan.find_secrets(run.encode())]
+        assert found == secret_scan.random_stretches(run) and any(a < 300 and 304 < b for a, b in found)
+    for run in (f"EXAMPLE{KEY}", f"{KEY}xxxx", "AWS_SECRET_ACCESS_KEY=wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",
+                "samples/123e4567-e89b-12d3-a456-426614174000"):
+        assert secret_scan.find_secrets(run.encode()) == [], run
+
+
 def test_random_keys_are_found_and_harmless_runs_are_not(spark):
     harmless = ["123e4567-e89b-12d3-a456-426614174000", "internationalisation-and-localisation",
                 "a/path/to/2024/report/with/many/parts", "=" * 40, "EXAMPLE" + KEY]
