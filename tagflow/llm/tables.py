@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagflow.session import checkpoint_root
+
 PACKAGE_FOLDER = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
@@ -37,3 +40,14 @@ def fold(modulus: int, column: str = "doc_id") -> Column:
 def stable_sample(rows: DataFrame, limit: int, column: str = "doc_id") -> DataFrame:
     """At most ``limit`` rows, the same ones on every run, chosen by a hash of the id."""
     return rows.orderBy(F.xxhash64(F.col(column), F.lit("sample")), column).limit(limit)
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows to a new table in the shared folder and read them back.
+
+    Later steps then read the table, whatever executors are lost, and only its columns
+    that they need.
+    """
+    path = f"{checkpoint_root(rows.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
