@@ -25,6 +25,7 @@ from tagflow.llm.tables import small_batches, stored, utf8
 from tagflow.operators.graph import components
 from tagflow.sources.tables import read_table
 
+TEXT_BUCKETS = 1 << 20  # rows of the filter that is broadcast to the scan of texts, at most
 MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd multiplier that spreads the bits of a product
 
 
@@ -206,7 +207,11 @@ def similar_documents(docs: DataFrame, shingle_words: int = 4, percent: int = 85
     wanted = stored(candidates(outlined, threshold), "candidates")
     source = wanted.select("set", "size", F.col("source.doc_id").alias("source_id"),
                            F.col("source.text_hash").alias("source_hash"))
-    texts = keyed.join(source, F.col("text_hash").eqNullSafe(F.col("source_hash"))
+    # Few texts are wanted, so most are dropped by a coarse filter before any is shuffled.
+    bucket = source.select(F.pmod("source_hash", F.lit(TEXT_BUCKETS)).alias("bucket")).distinct()
+    likely = (keyed.withColumn("bucket", F.pmod("text_hash", F.lit(TEXT_BUCKETS)))
+              .join(F.broadcast(bucket), "bucket", "left_semi"))
+    texts = likely.join(source, F.col("text_hash").eqNullSafe(F.col("source_hash"))
                        & F.col("doc_id").eqNullSafe(F.col("source_id")))
     sets = stored(texts.select("set", "size", shingles(utf8(), shingle_words).alias("shingles"))
                   .dropDuplicates(["set"]), "sets")
