@@ -156,12 +156,14 @@ def links(ordered: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFram
     radius = members.groupBy(F.col("head").alias("set")).agg(F.max("distance").alias("radius"))
     heads = ordered.join(radius, "set")
     filed = stored(heads.select("set", "size", "shared", "radius", F.posexplode("prefix").alias("at", "shingle"))
-                   .select("shingle", "set", "size", "radius", (F.col("shared") - F.col("at")).alias("left")), "filed")
+                   .select("shingle", "set", "size", "radius", (F.col("size") - F.col("shared")).alias("own"),
+                           (F.col("shared") - F.col("at")).alias("left")), "filed")
     fits = threshold.reachable(F.least("left_a", "left_b"), F.col("size_a") + F.col("size_b"))
 
-    # Heads that meet at a shingle are first compared with one of them. This joins large
+    # Heads that meet at a shingle are first compared with one of them, which has fewest
+    # shingles of its own, as the common source of edited copies does. This joins large
     # groups of near copies in linear work, so that no pairs within them are needed.
-    first = filed.groupBy("shingle").agg(F.min(F.struct("set", "size", "left")).alias("first"))
+    first = filed.groupBy("shingle").agg(F.min(F.struct("own", "set", "size", "left")).alias("first"))
     to_first = (side(filed, "b", "shingle").join(side(first.select("shingle", "first.*"), "a", "shingle"), "shingle")
                 .where((F.col("set_a") != F.col("set_b")) & fits)
                 .select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct())
