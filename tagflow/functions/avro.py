@@ -57,7 +57,11 @@ def spark_type(t: Any) -> T.DataType:
             T.StructField(f["name"], spark_type(f["type"]), _nullable_branch(f["type"]) is not None)
             for f in t["fields"]])
     if kind == "array":
-        return T.ArrayType(spark_type(t["items"]), False)
+        return T.ArrayType(spark_type(t["items"]), _nullable_branch(t["items"]) is not None)
+    if kind == "map":
+        return T.MapType(T.StringType(), spark_type(t["values"]), _nullable_branch(t["values"]) is not None)
+    if kind in ("enum", "fixed"):
+        return T.StringType() if kind == "enum" else T.BinaryType()
     return spark_type(kind)
 
 
@@ -69,17 +73,20 @@ def _hex_byte(v: Column) -> Column:
 
 
 def varint_hex(n: Column) -> Column:
-    """Zig-zag varint of a long, as hex text (1 to 10 bytes)."""
+    """Zig-zag varint of a long, as hex text (1 to 10 bytes).
+
+    The lambdas keep the generated code of wide records small enough to compile, and
+    evaluate ``n`` once.
+    """
+    def encoded(z: Column) -> Column:
+        last = F.floor((F.length(F.bin(z)) - 1) / 7).cast("int")
+        groups = F.transform(F.sequence(F.lit(0), last), lambda i: _hex_byte(
+            F.call_function("shiftrightunsigned", z, i * 7).bitwiseAND(F.lit(127))
+            .bitwiseOR(F.when(i < last, 128).otherwise(0))))
+        return F.when(z.between(0, 127), _hex_byte(z)).otherwise(F.array_join(groups, ""))
+
     n = n.cast("bigint")
-    z = F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
-    groups = [F.shiftrightunsigned(z, 7 * i) for i in range(10)]
-    parts = []
-    for i in range(10):
-        more = (groups[i + 1] != 0) if i < 9 else F.lit(False)
-        byte = groups[i].bitwiseAND(F.lit(127)).bitwiseOR(F.when(more, 128).otherwise(0))
-        piece = _hex_byte(byte)
-        parts.append(piece if i == 0 else F.when(groups[i] != 0, piece).otherwise(F.lit("")))
-    return F.concat(*parts)
+    return F.transform(F.array(F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))), encoded)[0]
 
 
 def string_hex(s: Column) -> Column:

@@ -26,8 +26,3 @@ def floor_to(ms: Column, size_ms: int) -> Column:
     """Start of the epoch-aligned interval of ``size_ms`` holding ``ms``."""
     ms = ms.cast("bigint")
     return ms - F.pmod(ms, F.lit(size_ms).cast("bigint"))
-
-
-def interval_end(ms: Column, size_ms: int) -> Column:
-    """End (exclusive) of the epoch-aligned interval of ``size_ms`` holding ``ms``."""
-    return floor_to(ms, size_ms) + F.lit(size_ms)

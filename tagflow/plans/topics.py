@@ -12,7 +12,7 @@ from tagflow.plans.feed import encode_tweet_records
 from tagflow.session import new_run_dir
 from tagflow.sources.avro_decode import load_registry, render_batches
 from tagflow.sources.tables import archive_records, read_registry, table_path
-from tagflow.sources.topics import read_topic, validate_tweets
+from tagflow.sources.topics import TWEET_RECORD, read_records, read_topic, registered_type, validate_tweets
 
 RESULT_KEY_SCHEMA_ID = 3
 RESULT_VALUE_SCHEMA_ID = 4
@@ -36,6 +36,23 @@ def validate_records(spark: SparkSession, sf_dir: str, fail_fast: bool = False)
     return spark.read.parquet(folder).select("partition", "offset", "reason")
 
 
+def tweets_of_all_versions(records: DataFrame, registry: DataFrame) -> DataFrame:
+    """Valid tweets of a topic that holds several schema versions, read as the first version.
+
+    ``version`` is that of the schema a record was written under. Fields that a version
+    lacks are null where the type allows it.
+    """
+    schemas = load_registry(registry)
+    wanted = registered_type(schemas, TWEET_RECORD)
+    versions = F.create_map(*(F.lit(v) for sid, s in schemas.items() for v in (sid, s["version"])))
+    read = read_records(records, schemas, wanted).where(F.col("reason").isNull())
+    plain = ["id", "text", "lang", "createdAt", "inReplyToStatusId", "inReplyToScreenName", "retweetCount", "hashtags"]
+    return read.select(
+        "partition", "offset", versions[avro.schema_id(F.col("value")).cast("int")].alias("version"),
+        *(F.col(f"record.{name}") for name in plain), F.col("record.user.id").alias("user_id"),
+        F.col("record.user.location").alias("location"), F.col("record.user.followersCount").alias("followers"))
+
+
 def topic_partition_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per topic and partition: records, offset range and gaps, time range, out-of-order
     records, null values and null keys."""

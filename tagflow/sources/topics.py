@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagflow.functions import avro
-from tagflow.sources.avro_decode import AvroError, compile_reader, decode_body, split_frame
+from tagflow.sources.avro_decode import (AvroError, Reader, SchemaMismatch, compile_reader, decode_body,
+                                         split_frame)
 
 # Executors may not have this package installed: ship the code of the
 # functions that run inside tasks with the tasks themselves.
@@ -31,8 +32,8 @@ ENVELOPE_SCHEMA = T.StructType([
 TWEET_RECORD = "tweet.value.avro.tweet"
 TWEET_KEY_SCHEMA_ID = 1
 # Validation reasons, in the order the checks apply.
-REASONS = ["null_value", "too_short", "bad_magic", "unknown_schema", "wrong_record", "bad_body",
-           "bad_key"]
+REASONS = ["null_value", "too_short", "bad_magic", "unknown_schema", "wrong_record", "incompatible_schema",
+           "bad_body", "bad_key"]
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
@@ -52,46 +53,82 @@ def header_reason(df: DataFrame, registry: dict[int, dict], record: str = TWEET_
             .when(~sid.isin(right), "wrong_record"))
 
 
-def _check_batches(batches: Iterator, registry: dict[int, dict], key_id: int,
-                   out_fields: list[str] | None, arrow_type, fail_fast: bool, check_key: bool) -> Iterator:
+def _readers(registry: dict[int, dict], wanted: dict) -> dict[int, Reader | None]:
+    """Readers of all versions of the wanted record; None for one that cannot be read as it."""
+    found: dict[int, Reader | None] = {}
+    for sid, entry in registry.items():
+        if entry["full_name"] == avro.full_name(wanted):
+            try:
+                found[sid] = compile_reader(entry["schema"], wanted)
+            except SchemaMismatch:
+                found[sid] = None
+    return found
+
+
+def _read_batches(batches: Iterator, registry: dict[int, dict], wanted: dict, key_id: int | None,
+                  arrow_type, fail_fast: bool) -> Iterator:
     import pyarrow as pa
 
-    readers = {sid: compile_reader(r["schema"]) for sid, r in registry.items()}
-    key_reader = readers.get(key_id)
+    readers = _readers(registry, wanted)
+    key_reader = compile_reader(registry[key_id]["schema"]) if key_id in registry else None
+
+    def read(value: bytes, key: bytes | None) -> tuple[str | None, dict | None]:
+        sid, body = split_frame(value)
+        if readers[sid] is None:
+            return "incompatible_schema", None
+        try:
+            record = decode_body(readers[sid], body)
+        except AvroError:
+            return "bad_body", None
+        if key_id is not None and key is not None:
+            found, key_body = split_frame(key)
+            try:
+                if found != key_id or key_reader is None:
+                    return "bad_key", None
+                decode_body(key_reader, key_body)
+            except AvroError:
+                return "bad_key", None
+        return None, record
+
     for rb in batches:
         names = rb.schema.names
-        values = rb.column(names.index("value")).to_pylist()
-        keys = rb.column(names.index("key")).to_pylist()
-        pre = rb.column(names.index("reason")).to_pylist()
-        reasons, tweets = [], []
-        for v, k, r in zip(values, keys, pre):
-            tweet = None
-            if r is None:
-                sid, body = split_frame(v)
-                try:
-                    tweet = decode_body(readers[sid], body)
-                except AvroError:
-                    r = "bad_body"
-            if check_key and r is None and k is not None:
-                ksid, kbody = split_frame(k)
-                try:
-                    if ksid != key_id or key_reader is None:
-                        raise AvroError("bad key header")
-                    decode_body(key_reader, kbody)
-                except AvroError:
-                    r = "bad_key"
-            if r is not None:
-                tweet = None
-                if fail_fast:
-                    raise ValueError(f"invalid topic record: {r}")
-            elif out_fields is not None:
-                tweet = {f: tweet[f] for f in out_fields}
-            reasons.append(r)
-            tweets.append(tweet)
-        cols = [rb.column(i) for i in range(rb.num_columns) if names[i] != "reason"]
-        cols += [pa.array(reasons, pa.string()), pa.array(tweets, arrow_type)]
-        yield pa.RecordBatch.from_arrays(
-            cols, names=[n for n in names if n != "reason"] + ["reason", "tweet"])
+        columns = [rb.column(names.index(c)).to_pylist() for c in ("reason", "value", "key")]
+        found = [(reason, None) if reason else read(value, key) for reason, value, key in zip(*columns)]
+        bad = next((reason for reason, _ in found if reason), None)
+        if fail_fast and bad:
+            raise ValueError(f"invalid topic record: {bad}")
+        kept = [n for n in names if n != "reason"]
+        cols = [rb.column(names.index(n)) for n in kept]
+        cols += [pa.array([r for r, _ in found], pa.string()), pa.array([v for _, v in found], arrow_type)]
+        yield pa.RecordBatch.from_arrays(cols, names=[*kept, "reason", "record"])
+
+
+def read_records(df: DataFrame, registry: dict[int, dict], wanted: dict, key_id: int | None = None,
+                 fail_fast: bool = False) -> DataFrame:
+    """Read topic values, written under any version of a record type, as the type ``wanted``.
+
+    Each value is decoded with the schema it names. Fields are matched by name: those that
+    ``wanted`` lacks are skipped, and missing ones take the default it gives. Adds
+    ``record`` and ``reason``, which is null for a record that was read, and else the first
+    of ``REASONS`` that applies: a value of another record type is a 'wrong_record', and a
+    version that lacks a field without default is an 'incompatible_schema'. Keys are
+    checked against the schema ``key_id`` if given; a null key is valid. With ``fail_fast``
+    the job stops at the first bad record instead.
+    """
+    from pyspark.sql.pandas.types import to_arrow_type
+
+    record_type = avro.spark_type(wanted)
+    checked = df.withColumn("reason", header_reason(df, registry, avro.full_name(wanted)))
+    out_schema = T.StructType([f for f in checked.schema.fields if f.name != "reason"]
+                              + [T.StructField("reason", T.StringType()), T.StructField("record", record_type)])
+    arrow_type = to_arrow_type(record_type)
+    return checked.mapInArrow(
+        lambda it: _read_batches(it, registry, wanted, key_id, arrow_type, fail_fast), out_schema)
+
+
+def registered_type(registry: dict[int, dict], record: str) -> dict:
+    """The first registered version of a record type."""
+    return registry[min(sid for sid, r in registry.items() if r["full_name"] == record)]["schema"]
 
 
 def validate_tweets(df: DataFrame, registry: dict[int, dict], fields: list[str] | None = None,
@@ -99,25 +136,14 @@ def validate_tweets(df: DataFrame, registry: dict[int, dict], fields: list[str]
                     check_key: bool = True) -> DataFrame:
     """Add ``reason`` (null when valid) and the decoded ``tweet`` to tweet topic records.
 
-    Reasons, first failing check wins: null_value, too_short, bad_magic,
-    unknown_schema, wrong_record, bad_body, bad_key (a null key is valid).
-    ``fields`` limits the decoded struct to the listed tweet fields. With
-    ``fail_fast`` the job stops at the first bad record instead. Without
-    ``check_key`` a record is judged by its value alone, as the count jobs do.
+    See ``read_records``. ``fields`` limits the decoded struct to the listed tweet fields.
+    Without ``check_key`` a record is judged by its value alone, as the count jobs do.
     """
-    from pyspark.sql.pandas.types import to_arrow_type
-
-    tweet_ids = [sid for sid, r in registry.items() if r["full_name"] == TWEET_RECORD]
-    full = avro.spark_type(registry[tweet_ids[0]]["schema"]) if tweet_ids else T.StructType([])
-    tweet_type = full if fields is None else T.StructType([full[f] for f in fields])
-    checked = df.withColumn("reason", header_reason(df, registry))
-    out_schema = T.StructType([f for f in checked.schema.fields if f.name != "reason"]
-                              + [T.StructField("reason", T.StringType()),
-                                 T.StructField("tweet", tweet_type)])
-    arrow_type = to_arrow_type(tweet_type)
-    return checked.mapInArrow(
-        lambda it: _check_batches(it, registry, key_id, fields, arrow_type, fail_fast, check_key),
-        out_schema)
+    wanted = registered_type(registry, TWEET_RECORD)
+    if fields is not None:
+        wanted = wanted | {"fields": [f for name in fields for f in wanted["fields"] if f["name"] == name]}
+    return read_records(df, registry, wanted, key_id if check_key else None, fail_fast) \
+        .withColumnRenamed("record", "tweet")
 
 
 def valid_tweets(df: DataFrame, registry: dict[int, dict], fields: list[str]) -> DataFrame:

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagflow.functions import avro
-from tagflow.sources.avro_decode import AvroError, compile_reader, decode_body, split_frame
+from tagflow.sources.avro_decode import AvroError, SchemaMismatch, compile_reader, decode_body, split_frame
+from tagflow.sources.topics import read_records
 
 KEY = {"namespace": "tweet.key.avro", "type": "record", "name": "key",
        "fields": [{"name": "lang", "type": "string"}]}
@@ -74,3 +75,66 @@ def test_spark_type_of_tweet_schema(spark, sf_dir):
     assert [f.name for f in t.fields][:3] == ["id", "text", "lang"]
     assert t["inReplyToScreenName"].nullable and not t["id"].nullable
     assert avro.full_name(json.dumps(reg[2]["schema"])) == "tweet.value.avro.tweet"
+
+
+def _long(n):
+    """Zig-zag varint of any whole number."""
+    z, out = (n << 1) if n >= 0 else (-n << 1) - 1, b""
+    while z > 127:
+        z, out = z >> 7, out + bytes([z & 127 | 128])
+    return out + bytes([z])
+
+
+@pytest.mark.parametrize(("kind", "bits"), [("int", 31), ("long", 63)])
+def test_numbers_out_of_range_do_not_decode(kind, bits):
+    reader = compile_reader(kind)
+    for n in (2 ** bits - 1, -2 ** bits, 0, -1):
+        assert decode_body(reader, _long(n)) == n
+    for n in (2 ** bits, -2 ** bits - 1, 2 ** 70, 2 ** 34):
+        if n.bit_length() > bits:
+            with pytest.raises(AvroError):
+                decode_body(reader, _long(n))
+
+
+OLD = {"type": "record", "name": "m", "namespace": "x", "fields": [
+    {"name": "gone", "type": {"type": "array", "items": {"type": "map", "values": "double"}}},
+    {"name": "n", "type": "int"}, {"name": "s", "type": "string"},
+    {"name": "kind", "type": {"type": "enum", "name": "kinds", "symbols": ["A", "B", "C"]}},
+    {"name": "again", "type": "kinds"}]}
+NEW = {"type": "record", "name": "m", "namespace": "x", "fields": [
+    {"name": "kind", "type": {"type": "enum", "name": "kinds", "symbols": ["B", "A", "Z"], "default": "Z"}},
+    {"name": "s", "type": ["null", "string"], "default": None}, {"name": "n", "type": "double"},
+    {"name": "added", "type": {"type": "array", "items": "int"}, "default": [7]}]}
+
+
+def test_fields_are_matched_by_name():
+    body = _long(1) + _long(1) + b"\x02k" + b"\0" * 8 + b"\0\0" + _long(-3) + b"\x04ab"
+    assert decode_body(compile_reader(OLD), body + _long(0) + _long(1)) == {
+        "gone": [{"k": 0.0}], "n": -3, "s": "ab", "kind": "A", "again": "B"}
+    reader = compile_reader(OLD, NEW)
+    found = decode_body(reader, body + _long(0) + _long(2))
+    assert found == {"kind": "A", "s": "ab", "n": -3.0, "added": [7]} and isinstance(found["n"], float)
+    assert decode_body(reader, body + _long(2) + _long(0))["kind"] == "Z"
+    for bad in (body, body + _long(0) + _long(3), body + _long(0) + _long(0) + b"\0"):
+        with pytest.raises(AvroError):
+            decode_body(reader, bad)
+    with pytest.raises(SchemaMismatch):
+        compile_reader(NEW, OLD)
+
+
+def test_versions_of_one_topic_read_as_one_type(spark):
+    """A version that lacks a wanted field is set aside; other records of the topic are not lost."""
+    schemas = {1: OLD, 2: NEW, 3: OLD | {"fields": OLD["fields"][:2]}, 4: OLD | {"namespace": "y"}}
+    registry = {i: {"full_name": avro.full_name(s), "version": i, "schema": s} for i, s in schemas.items()}
+    wanted = OLD | {"fields": [{"name": "s", "type": ["null", "string"], "default": None},
+                               {"name": "kind", "type": "string"}]}
+    wanted["fields"][1]["type"] = NEW["fields"][0]["type"]
+    old = b"\0" + _long(5) + b"\x04ab" + _long(1) + _long(1)
+    new = _long(0) + b"\x02\x02c" + b"\0" * 8 + b"\0"
+    values = [b"\0\0\0\0" + bytes([i]) + body for i, body in
+              ((1, old), (2, new), (3, b"\0" + _long(5)), (4, old), (1, old[:-1]), (9, old))] + [None, b"{}"]
+    rows = spark.createDataFrame([(None, v) for v in values], "key binary, value binary")
+    found = read_records(rows, registry, wanted).collect()
+    assert [r.reason for r in found] == [None, None, "incompatible_schema", "wrong_record", "bad_body",
+                                         "unknown_schema", "null_value", "too_short"]
+    assert [r.record and tuple(r.record) for r in found[:3]] == [("ab", "B"), ("c", "B"), None]
