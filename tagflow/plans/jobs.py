@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tagflow.session import new_run_dir
 from tagflow.sources.avro_decode import load_registry
-from tagflow.sources.folder_table import VersionedTable
+from tagflow.sources.folder_table import MergedTable
 from tagflow.sources.tables import read_registry, read_table, table_path
 from tagflow.streaming import jobs
 from tagflow.streaming.topic_log import BatchLog, Topic
@@ -133,7 +133,16 @@ def window_counts_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Window hashtag counts kept current from the archive read as a stream."""
     run = new_run_dir(spark, "window_upsert")
     schema = read_table(spark, sf_dir, "tweet_archive").schema
-    jobs.run(jobs.start_window_upsert(spark, table_path(sf_dir, "tweet_archive"), f"{run}/out",
-                                      f"{run}/checkpoint", schema))
-    return VersionedTable(spark, f"{run}/out/table").read().select(
-        "window_start_ms", "hashtag", F.col("count").cast("bigint"))
+    counts = MergedTable(spark, f"{run}/counts", jobs.WINDOW_COUNTS_SCHEMA)
+    jobs.run(jobs.start_window_upsert(spark, table_path(sf_dir, "tweet_archive"), counts, f"{run}/checkpoint", schema))
+    return counts.read().drop("part")
+
+
+def current_feed_statuses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every status of the feed that no deletion notice names, before or after it."""
+    run = new_run_dir(spark, "current_statuses")
+    schema = read_table(spark, sf_dir, "feed_lines").schema
+    lines = jobs.stream_files(spark, table_path(sf_dir, "feed_lines"), schema).select("line_id", "line")
+    statuses = MergedTable(spark, f"{run}/statuses", jobs.STATUSES_SCHEMA)
+    jobs.run(jobs.start_current_statuses(lines, statuses, f"{run}/checkpoint", AVAILABLE_NOW))
+    return jobs.current_statuses(statuses)

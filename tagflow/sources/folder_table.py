@@ -10,7 +10,11 @@ result: merges are idempotent. Versions are never modified in place.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class VersionedTable:
@@ -71,3 +75,46 @@ class PartitionedLog:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.path)
+
+
+class MergedTable:
+    """A keyed table that changes are merged into, in parts so that each merge rewrites few of them.
+
+    Rows have the column ``part``, which must follow from their key. A merge writes the
+    changed parts aside before it replaces them. One that failed halfway is finished from
+    there when its batch is repeated, so changes count once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _exists(self, path: str) -> bool:
+        return self._fs.exists(self._hadoop_path(path))
+
+    def read(self) -> DataFrame:
+        if not self._exists(f"{self.path}/parts"):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/parts").select(self.schema.names)
+
+    def merge(self, changes: DataFrame, fold: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+        """Replace the parts that ``changes`` has rows of by ``fold(stored rows and changes)``."""
+        # Two folders take turns, so that the last merge stays whole while the next is written.
+        aside = f"{self.path}/aside-{batch_id % 2}"
+        ready = f"{aside}/batch={batch_id}"
+        if not (self._exists(f"{aside}/_SUCCESS") and self._exists(ready)):
+            parts = [r.part for r in changes.select("part").distinct().toLocalIterator()]
+            if not parts:
+                return
+            stored = self.read().where(F.col("part").isin(parts))
+            merged = fold(stored.unionByName(changes.select(self.schema.names))).select(self.schema.names)
+            (merged.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "static").partitionBy("batch").parquet(aside))
+        self._replace_parts(ready)
+
+    def _replace_parts(self, ready: str) -> None:
+        (self.spark.read.schema(self.schema).parquet(ready).hint("rebalance", "part").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(f"{self.path}/parts"))

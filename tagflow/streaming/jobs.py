@@ -24,11 +24,11 @@ from tagflow.functions import avro
 from tagflow.functions.tags import epoch_ms, floor_to
 from tagflow.operators.hashtags import occurrences
 from tagflow.operators.ranking import top_n
-from tagflow.plans.archive import accepted_by_grace, with_stream_clock
+from tagflow.plans.archive import HOUR_MS, accepted_by_grace, with_stream_clock
 from tagflow.plans.feed import encode_tweet_records
 from tagflow.session import apply_job_conf
-from tagflow.sources.feed import parse_lines, status_tweets
-from tagflow.sources.folder_table import PartitionedLog, VersionedTable
+from tagflow.sources.feed import parse_lines, status_time_ms, status_tweets
+from tagflow.sources.folder_table import MergedTable, PartitionedLog, VersionedTable
 from tagflow.sources.topics import ENVELOPE_SCHEMA, valid_tweets, validate_tweets
 from tagflow.streaming.keyed_state import PartitionCounts, WindowCounts, WindowTotals
 from tagflow.streaming.topic_log import BatchLog, Topic
@@ -430,36 +430,74 @@ def start_mirror(spark: SparkSession, topic_path: str, table_dir: str, checkpoin
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def _merge_counts(prev: DataFrame | None, delta: DataFrame, keys: list[str]) -> DataFrame:
-    """The counts of the previous table plus ``n`` of every key in ``delta``."""
-    added = delta.select(*keys, F.col("n").alias("count"))
-    both = added if prev is None else prev.select(*keys, "count").unionByName(added)
-    return both.groupBy(*keys).agg(F.sum("count").alias("count"))
+WINDOW_COUNTS_SCHEMA = "part bigint, window_start_ms bigint, hashtag string, count bigint"
 
 
-def start_window_upsert(spark: SparkSession, archive_path: str, out_dir: str, checkpoint: str,
+def start_window_upsert(spark: SparkSession, archive_path: str, counts: MergedTable, checkpoint: str,
                         archive_schema: T.StructType, window_ms: int = 30_000,
                         trigger: dict | None = None,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep a table of window hashtag counts current from the archive read as a stream.
 
-    Copies of a record (same partition and offset) are dropped by the
-    stream's own deduplication state; each batch's changed counts are then
-    merged into the table by (window, hashtag). No record is dropped as late.
+    Copies of a record (same partition and offset) are dropped by the stream's own
+    deduplication state; each batch's counts are then added to those of the hours they
+    fall in. No record is dropped as late.
     """
-    table = VersionedTable(spark, f"{out_dir}/table")
-    recs = (stream_files(spark, archive_path, archive_schema, max_files_per_trigger).select("partition", "offset", "timestamp", "hashtags")
-            .dropDuplicates(["partition", "offset"]))
+    recs = (stream_files(spark, archive_path, archive_schema, max_files_per_trigger)
+            .select("partition", "offset", "timestamp", "hashtags").dropDuplicates(["partition", "offset"]))
+    keys = ["part", "window_start_ms", "hashtag"]
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            return
-        delta = (occurrences(batch.select(epoch_ms(F.col("timestamp")).alias("ts_ms"), "hashtags"),
-                             keep=["ts_ms"])
-                 .groupBy(floor_to(F.col("ts_ms"), window_ms).alias("window_start_ms"), "hashtag")
-                 .agg(F.count(F.lit(1)).alias("n")))
-        merged = _merge_counts(table.read(before=batch_id), delta, ["window_start_ms", "hashtag"])
-        table.commit(merged.select("window_start_ms", "hashtag", "count"), batch_id)
-
-    return _start(recs, "window_counts_upsert", checkpoint, step,
-                  trigger or {"availableNow": True})
+        start = floor_to(epoch_ms(F.col("timestamp")), window_ms)
+        tags = occurrences(batch.select(start.alias("window_start_ms"), "hashtags"), keep=["window_start_ms"])
+        added = tags.withColumn("part", floor_to(F.col("window_start_ms"), HOUR_MS)).groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("count"))
+        counts.merge(added, lambda rows: rows.groupBy(*keys).agg(F.sum("count").alias("count")), batch_id)
+
+    return _start(recs, "window_counts_upsert", checkpoint, step, trigger or {"availableNow": True})
+
+
+# ------------------------------------------------------------ current statuses
+
+STATUSES_SCHEMA = """part bigint, status_id bigint, deleted boolean, line_id bigint,
+  content struct<user_id: bigint, created_ms: bigint, lang: string, text: string, hashtags: array<string>>"""
+
+
+def start_current_statuses(lines: DataFrame, statuses: MergedTable, checkpoint: str,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Keep a table of the feed's statuses without those that their authors deleted.
+
+    ``lines`` is a stream of (line_id, line). A deletion notice removes a status's content
+    and leaves its id behind, which keeps the status out if it arrives later or again. Of
+    several lines with one status, the smallest line_id counts, in whatever order they
+    come. Status ids rise with time, so their upper bits divide the table into parts of
+    about an hour, of which a batch touches few.
+    """
+    def fold(rows: DataFrame) -> DataFrame:
+        found = rows.groupBy("part", "status_id").agg(
+            F.bool_or("deleted").alias("deleted"), F.min("line_id").alias("line_id"),
+            F.min_by("content", "line_id").alias("content"))
+        kept = {name: F.when(~F.col("deleted"), F.col(name)) for name in ("line_id", "content")}
+        return found.withColumns(kept)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_lines(batch)
+        arrived = parsed.where(F.col("kind") == "status").select(
+            F.col("s.id").alias("status_id"), F.lit(False).alias("deleted"), "line_id", F.struct(
+                F.col("s.user.id").alias("user_id"), status_time_ms(F.col("s.created_at")).alias("created_ms"),
+                F.col("s.lang").alias("lang"), F.col("s.text").alias("text"),
+                F.coalesce("s.entities.hashtags.text", F.array().cast("array<string>")).alias("hashtags"))
+            .alias("content"))
+        deleted = parsed.select(F.col("s.delete.status.id").alias("status_id"), F.lit(True).alias("deleted")).where(
+            F.col("status_id").isNotNull())
+        changes = arrived.unionByName(deleted, allowMissingColumns=True).withColumn(
+            "part", F.shiftright("status_id", 44)).persist()
+        statuses.merge(changes, fold, batch_id)
+        changes.unpersist()
+
+    return _start(lines, "current_statuses", checkpoint, step, trigger or {"processingTime": "5 seconds"})
+
+
+def current_statuses(statuses: MergedTable) -> DataFrame:
+    """The statuses of the table that are not deleted."""
+    return statuses.read().where(~F.col("deleted")).select("status_id", "line_id", "content.*")
