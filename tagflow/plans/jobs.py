@@ -15,7 +15,9 @@ from tagflow.session import new_run_dir
 from tagflow.sources.avro_decode import load_registry
 from tagflow.sources.folder_table import MergedTable
 from tagflow.sources.tables import read_registry, read_table, table_path
+from tagflow.sources.topics import read_topic
 from tagflow.streaming import jobs
+from tagflow.streaming.outcomes import OutcomeLog
 from tagflow.streaming.topic_log import BatchLog, Topic
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -28,6 +30,10 @@ def _setup(spark: SparkSession, sf_dir: str, name: str) -> tuple[dict, str, str]
     return registry, table_path(sf_dir, "tweet_log"), new_run_dir(spark, name)
 
 
+def _partitions(spark: SparkSession, topic: str) -> int:
+    return read_topic(spark, topic).agg(F.count_distinct("partition")).first()[0]
+
+
 def _running_counts(spark: SparkSession, sf_dir: str, topic_name: str, encoding: str) -> DataFrame:
     registry, topic, run = _setup(spark, sf_dir, f"running_counts_{encoding}")
     results = Topic(spark, f"{run}/{topic_name}")
@@ -66,23 +72,44 @@ def publish_hashtag_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
                                   "timestamp", "partition", "offset")
 
 
-def ingest_status_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Language-keyed framed Avro tweet records for every status line of the feed."""
-    registry, _, run = _setup(spark, sf_dir, "feed_ingest")
+def _ingest(spark: SparkSession, sf_dir: str, registry: dict[int, dict], tweets: Topic, run: str) -> None:
     schema = read_table(spark, sf_dir, "feed_lines").schema
     lines = jobs.stream_files(spark, table_path(sf_dir, "feed_lines"), schema).select("line_id", "line")
-    tweets = Topic(spark, f"{run}/tweets")
     jobs.run(jobs.start_feed_ingest(lines, registry, tweets, BatchLog(spark, f"{run}/quarantine"),
                                     f"{run}/checkpoint", AVAILABLE_NOW))
+
+
+def ingest_status_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language-keyed framed Avro tweet records for every status line of the feed."""
+    registry, _, run = _setup(spark, sf_dir, "feed_ingest")
+    tweets = Topic(spark, f"{run}/tweets")
+    _ingest(spark, sf_dir, registry, tweets, run)
     return tweets.read().select("line_id", "status_id", "lang", "key", "value")
 
 
+def write_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What became of each write of the feed's tweets to their topic, by batch and partition."""
+    registry, _, run = _setup(spark, sf_dir, "write_outcomes")
+    outcomes = OutcomeLog(spark, f"{run}/outcomes")
+    _ingest(spark, sf_dir, registry, Topic(spark, f"{run}/tweets", outcomes=outcomes), run)
+    return outcomes.read()
+
+
+def consume_topic_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every record of the tweet and result topics, read as a stream and rendered as JSON."""
+    registry, topic, run = _setup(spark, sf_dir, "consumed")
+    consumed = BatchLog(spark, f"{run}/consumed")
+    jobs.run(jobs.start_consumer(spark, [topic, table_path(sf_dir, "count_log")], registry, consumed,
+                                 f"{run}/checkpoint", AVAILABLE_NOW, quiet=True))
+    return consumed.read()
+
+
 def windowed_counts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """30-second window counts with the default grace, as last published per window."""
     registry, topic, run = _setup(spark, sf_dir, "windowed_counts")
     accepted, results = BatchLog(spark, f"{run}/accepted"), Topic(spark, f"{run}/trending-topic-2")
     jobs.run(jobs.start_accepting(spark, topic, registry, accepted, f"{run}/checkpoint-accepted",
-                                  trigger=AVAILABLE_NOW))
+                                  partitions=_partitions(spark, topic), trigger=AVAILABLE_NOW))
     jobs.run(jobs.start_windowed_counts(spark, accepted, registry, results, f"{run}/checkpoint", AVAILABLE_NOW))
     return jobs.latest_published(results, ["window_start_ms", "hashtag"]) \
         .select("window_start_ms", "hashtag", "count", "key", "value")
@@ -93,12 +120,21 @@ def accumulated_counts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     registry, topic, run = _setup(spark, sf_dir, "accumulated_counts")
     accepted, results = BatchLog(spark, f"{run}/accepted"), Topic(spark, f"{run}/trending-topic-4")
     jobs.run(jobs.start_accepting(spark, topic, registry, accepted, f"{run}/checkpoint-accepted",
-                                  trigger=AVAILABLE_NOW))
+                                  partitions=_partitions(spark, topic), trigger=AVAILABLE_NOW))
     jobs.run(jobs.start_accumulated_counts(spark, accepted, registry, results, f"{run}/checkpoint",
                                            trigger=AVAILABLE_NOW))
     return jobs.latest_published(results, ["hashtag"]).select("hashtag", "count", "key", "value")
 
 
+def count_job_taps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many records and hashtags passed each step of the accumulated count, by topic partition."""
+    registry, topic, run = _setup(spark, sf_dir, "count_taps")
+    accepted, taps = BatchLog(spark, f"{run}/accepted"), BatchLog(spark, f"{run}/taps")
+    jobs.run(jobs.start_accepting(spark, topic, registry, accepted, f"{run}/checkpoint",
+                                  partitions=_partitions(spark, topic), trigger=AVAILABLE_NOW, taps=taps))
+    return jobs.tapped_so_far(taps)
+
+
 def snapshot_counts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every published per-partition snapshot of all stored counts."""
     registry, topic, run = _setup(spark, sf_dir, "snapshot_counts")
@@ -114,7 +150,7 @@ def streaming_trending_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     registry, topic, run = _setup(spark, sf_dir, "trending_topics")
     accepted, rankings = BatchLog(spark, f"{run}/accepted"), f"{run}/rankings"
     jobs.run(jobs.start_accepting(spark, topic, registry, accepted, f"{run}/checkpoint-accepted", MINUTE_MS,
-                                  DAY_MS - MINUTE_MS, trigger=AVAILABLE_NOW))
+                                  DAY_MS - MINUTE_MS, _partitions(spark, topic), trigger=AVAILABLE_NOW))
     jobs.run(jobs.start_trending(spark, accepted, rankings, f"{run}/checkpoint", trigger=AVAILABLE_NOW))
     jobs.rank_open_windows(spark, rankings, f"{run}/checkpoint")
     return spark.read.parquet(rankings).select("window_start_ms", "rank", "hashtag", "count")

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tagflow.functions import avro
 from tagflow.sources.avro_decode import (AvroError, Reader, SchemaMismatch, compile_reader, decode_body,
-                                         split_frame)
+                                         render_batches, split_frame)
 
 # Executors may not have this package installed: ship the code of the
 # functions that run inside tasks with the tasks themselves.
@@ -149,3 +149,18 @@ def validate_tweets(df: DataFrame, registry: dict[int, dict], fields: list[str]
 def valid_tweets(df: DataFrame, registry: dict[int, dict], fields: list[str]) -> DataFrame:
     """Records with a valid tweet as value, its listed fields decoded into ``tweet``."""
     return validate_tweets(df, registry, fields, check_key=False).where(F.col("reason").isNull()).drop("reason")
+
+
+def rendered_records(records: DataFrame, registry: dict[int, dict], tweet_topic: str = "twitter") -> DataFrame:
+    """Keys and values of any topic as JSON: (topic, partition, offset, key_json, value_json, status).
+
+    Records of the tweet topic are framed. Others are framed when the key (or, for a null
+    key, the value) starts with byte 0 and names a registered schema; else they are plain
+    text keys with 8-byte counts.
+    """
+    probe = F.coalesce("key", "value")
+    framed = (F.col("topic") == tweet_topic) | (avro.magic_byte(probe) == 0) & avro.schema_id(probe).isin(list(registry))
+    rows = records.select("topic", "partition", "offset", "key", "value", F.coalesce(framed, F.lit(False)).alias("framed"))
+    out = T.StructType(rows.schema.fields + [T.StructField(c, T.StringType())
+                                             for c in ("key_json", "value_json", "status")])
+    return rows.mapInArrow(lambda it: render_batches(it, registry), out).drop("key", "value", "framed")

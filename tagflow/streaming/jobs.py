@@ -14,6 +14,7 @@ end is later than stream time minus the grace period.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from tagflow.plans.feed import encode_tweet_records
 from tagflow.session import apply_job_conf
 from tagflow.sources.feed import parse_lines, status_time_ms, status_tweets
 from tagflow.sources.folder_table import MergedTable, PartitionedLog, VersionedTable
-from tagflow.sources.topics import ENVELOPE_SCHEMA, valid_tweets, validate_tweets
+from tagflow.sources.topics import ENVELOPE_SCHEMA, rendered_records, valid_tweets, validate_tweets
 from tagflow.streaming.keyed_state import PartitionCounts, WindowCounts, WindowTotals
 from tagflow.streaming.topic_log import BatchLog, Topic
 
@@ -105,6 +106,17 @@ def print_updates(updates: DataFrame, label: str) -> None:
     labelled_lines(updates, label).foreachPartition(show)
 
 
+def printed(rows: DataFrame, label: str, *columns: str) -> DataFrame:
+    """The same rows, each printed as ``[label]: columns`` by the executor that it passes."""
+    def show(batches):
+        for batch in batches:
+            for values in zip(*(batch.column(c).to_pylist() for c in columns)):
+                print(f"[{label}]: {', '.join(map(str, values))}\n", end="")
+            yield batch
+
+    return rows.mapInArrow(show, rows.schema)
+
+
 def _publish(counts: DataFrame, topic: Topic, name: str, checkpoint: str, trigger: dict, order: list[str],
              encode: Callable[[DataFrame], DataFrame], label: str | None) -> StreamingQuery:
     """Publish the changed ``counts`` of every batch, and print them if there is a ``label``."""
@@ -170,6 +182,36 @@ def start_feed_ingest(lines: DataFrame, registry: dict[int, dict], topic: Topic,
     return _start(lines, "feed_ingest", checkpoint, step, trigger or {"processingTime": "5 seconds"})
 
 
+# ------------------------------------------------------------ reading topics
+
+
+def start_consumer(spark: SparkSession, topic_paths: list[str], registry: dict[int, dict], consumed: BatchLog,
+                   checkpoint: str, trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                   quiet: bool = False) -> StreamingQuery:
+    """Read several topics from their start, render every record as JSON and print a line for it.
+
+    The checkpoint keeps a position in each topic, so a restart goes on where the last run
+    ended. What was printed is logged in ``consumed``, which keeps a repeated batch silent.
+    """
+    streams = [topic_stream(spark, path, max_files_per_trigger) for path in topic_paths]
+    records = rendered_records(reduce(DataFrame.unionByName, streams), registry)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        if consumed.has(batch_id):
+            return
+        consumed.append(batch, batch_id)
+        if not quiet:
+            written = spark.read.schema(batch.schema).parquet(f"{consumed.records}/batch-{batch_id:012d}")
+            written.foreachPartition(print_records)
+
+    return _start(records, "consumer", checkpoint, step, trigger or {"processingTime": "1 second"})
+
+
+def print_records(rows) -> None:
+    for r in rows:
+        print(f"{r.topic}-{r.partition}@{r.offset}: {r.key_json} = {r.value_json} ({r.status})\n", end="")
+
+
 # ------------------------------------------------------------ running counts
 
 
@@ -235,9 +277,11 @@ def _clocked(recs: DataFrame, clocks: DataFrame | None) -> DataFrame:
 
 
 def _start_clocked(spark: SparkSession, topic_path: str, registry: dict[int, dict], log: BatchLog,
-                   name: str, checkpoint: str, rows_of: Callable[[DataFrame, DataFrame | None], DataFrame],
-                   trigger: dict | None, max_files_per_trigger: int | None) -> StreamingQuery:
-    """Append ``rows_of(records with stream time, earlier clocks)`` to ``log`` for every batch.
+                   name: str, checkpoint: str, rows_of: Callable[[DataFrame, int], DataFrame],
+                   trigger: dict | None, max_files_per_trigger: int | None,
+                   taps: BatchLog | None = None,
+                   passed: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    """Append ``rows_of(records with stream time, batch number)`` to ``log`` for every batch.
 
     The clocks are one row for each topic partition. Invalid records go to a log beside
     this one, with their reason.
@@ -255,7 +299,9 @@ def _start_clocked(spark: SparkSession, topic_path: str, registry: dict[int, dic
             F.col("tweet.hashtags").alias("hashtags"))
         earlier = clocks.read(before=batch_id)
         clocked = _clocked(recs, earlier).persist()
-        log.append(rows_of(clocked, earlier), batch_id)
+        log.append(rows_of(clocked, batch_id), batch_id)
+        if taps:
+            taps.append(_tapped(checked, passed(clocked)), batch_id)
         clocks.commit(clocked.groupBy("partition").agg(
             F.max("clock_ms").alias("clock_ms"), F.max("offset").alias("last_offset")).coalesce(1), batch_id)
         clocked.unpersist()
@@ -293,36 +339,57 @@ def _final_before(clocks: DataFrame | None, partitions: int | None, grace_ms: in
 def start_accepting(spark: SparkSession, topic_path: str, registry: dict[int, dict], accepted: BatchLog,
                     checkpoint: str, window_ms: int = 30_000, grace_ms: int = 86_400_000 - 30_000,
                     partitions: int | None = None, buckets: int = 4, trigger: dict | None = None,
-                    max_files_per_trigger: int | None = None) -> StreamingQuery:
+                    max_files_per_trigger: int | None = None, taps: BatchLog | None = None) -> StreamingQuery:
     """Count each batch's hashtags by window, without records later than the grace period.
 
+    With ``taps``, it also logs how many records and hashtags each batch read and passed on.
+
     Once the stream time of all ``partitions`` of the topic has passed the grace period
     of a window, a row without a hashtag tells each of its buckets that it is final.
     """
     start, end = F.col("window_start_ms"), F.col("window_start_ms") + F.lit(window_ms)
 
-    def rows_of(clocked: DataFrame, earlier: DataFrame | None) -> DataFrame:
-        final = _final_before(clocked, partitions, grace_ms)
+    open_windows = VersionedTable(spark, f"{accepted.path}/open_windows")
+
+    def passed(clocked: DataFrame) -> DataFrame:
         kept = clocked.where(~F.col("carried") & accepted_by_grace(window_ms, grace_ms))
-        counts = (occurrences(kept, keep=["ts_ms"])
-                  .groupBy(floor_to(F.col("ts_ms"), window_ms).alias("window_start_ms"), "hashtag")
+        return occurrences(kept, keep=["partition", "ts_ms"])
+
+    def rows_of(clocked: DataFrame, batch_id: int) -> DataFrame:
+        final = _final_before(clocked, partitions, grace_ms)
+        counts = (passed(clocked).groupBy(floor_to(F.col("ts_ms"), window_ms).alias("window_start_ms"), "hashtag")
                   .agg(F.count(F.lit(1)).alias("n")))
-        rows = counts.select(start, _bucket(buckets), "hashtag", "n", F.lit(final).cast("bigint").alias("final_ms"))
-        if final is None:
+        final_ms = F.lit(final).cast("bigint").alias("final_ms")
+        rows = counts.select(start, _bucket(buckets), "hashtag", "n", final_ms)
+        if partitions is None:
             return rows
-        windows, before = rows.select(start), accepted.read()
-        if before is not None:
-            windows = windows.union(before.select(start))
-        windows = windows.where(end <= final)
-        already = _final_before(earlier, partitions, grace_ms)
-        if already is not None:
-            windows = windows.where(end > already)
-        return rows.unionByName(windows.distinct().select(
+        windows, before = rows.select(start), open_windows.read(before=batch_id)
+        windows = (windows if before is None else windows.union(before)).distinct()
+        still_open = F.lit(True) if final is None else end > final
+        open_windows.commit(windows.where(still_open).coalesce(1), batch_id)
+        return rows.unionByName(windows.where(~still_open).select(
             start, _every_bucket(buckets), F.lit(None).cast("string").alias("hashtag"),
-            F.lit(0).cast("bigint").alias("n"), F.lit(final).cast("bigint").alias("final_ms")))
+            F.lit(0).cast("bigint").alias("n"), final_ms))
 
     return _start_clocked(spark, topic_path, registry, accepted, "accepting", checkpoint, rows_of, trigger,
-                          max_files_per_trigger)
+                          max_files_per_trigger, taps, passed)
+
+
+def _tapped(checked: DataFrame, passed: DataFrame) -> DataFrame:
+    """What one batch brought, and what passed each step, for every topic partition."""
+    tags = F.when(F.col("reason").isNull(), F.size("tweet.hashtags")).otherwise(0)
+    steps = checked.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("read"), F.count_if(F.col("reason").isNull()).alias("valid"),
+        F.count_if(tags > 0).alias("tagged"), F.sum(tags).cast("bigint").alias("occurrences"))
+    accepted = passed.groupBy("partition").agg(F.count(F.lit(1)).alias("accepted"))
+    return steps.join(accepted, "partition", "left").na.fill(0, ["accepted"])
+
+
+def tapped_so_far(taps: BatchLog) -> DataFrame | None:
+    """The counts at all taps up to the last finished batch, also while the job runs."""
+    log = taps.read()
+    return log and log.groupBy("partition").agg(
+        *(F.sum(c).alias(c) for c in ("read", "valid", "tagged", "occurrences", "accepted")))
 
 
 def _window_counts(spark: SparkSession, accepted: BatchLog, limit: int | None = None) -> DataFrame:
@@ -345,9 +412,16 @@ def start_windowed_counts(spark: SparkSession, accepted: BatchLog, registry: dic
 
 def start_accumulated_counts(spark: SparkSession, accepted: BatchLog, registry: dict[int, dict],
                              results: Topic, checkpoint: str, window_ms: int = 30_000,
-                             trigger: dict | None = None, label: str | None = "KTable") -> StreamingQuery:
-    """Publish for each hashtag the running total of all window counts emitted for it."""
+                             trigger: dict | None = None, label: str | None = "KTable",
+                             input_label: str | None = None) -> StreamingQuery:
+    """Publish for each hashtag the running total of all window counts emitted for it.
+
+    With ``input_label``, every count that enters the accumulator is printed, as totals are
+    with ``label``.
+    """
     accepted_rows = stream_files(spark, accepted.records, _schema(ACCEPTED_SCHEMA)).where("hashtag is not null")
+    if input_label:
+        accepted_rows = printed(accepted_rows, input_label, "hashtag", "n")
     totals = accepted_rows.groupBy("hashtag").transformWithStateInPandas(
         WindowTotals(window_ms), WindowTotals.OUTPUT, "Update", "None")
     return _publish(totals, results, "accumulated_counts", checkpoint, trigger or {"processingTime": "1 second"},
@@ -389,7 +463,7 @@ def start_ticking(spark: SparkSession, topic_path: str, registry: dict[int, dict
     interval; skipped intervals fire nothing. What follows that record counts as
     ``after`` the tick's snapshot. A row without a hashtag asks each bucket for it.
     """
-    def rows_of(clocked: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    def rows_of(clocked: DataFrame, batch_id: int) -> DataFrame:
         recs = clocked.withColumn("tick_ms", floor_to(F.col("clock_ms"), interval_ms))
         first = recs.groupBy("partition", "tick_ms").agg(F.min(F.struct("offset", "carried")).alias("first"))
         fires = first.where(~F.col("first.carried")).select("partition", "tick_ms", F.col("first.offset").alias("at"))

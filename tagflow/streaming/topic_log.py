@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagflow.sources.folder_table import VersionedTable
+from tagflow.streaming.outcomes import OutcomeLog
 
 
 class BatchLog:
@@ -51,17 +52,30 @@ class Topic(BatchLog):
 
     Equal keys share a partition. Offsets count up from 0 in each partition, without
     gaps. Columns beyond key, value and timestamp are kept beside the envelope, as
-    record headers would be.
+    record headers would be. With ``outcomes``, every write is reported there.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partitions: int = 4):
+    def __init__(self, spark: SparkSession, path: str, partitions: int = 4, outcomes: OutcomeLog | None = None):
         super().__init__(spark, path)
+        self.outcomes = outcomes
         self.name = self.path.rsplit("/", 1)[-1]
         self.partitions = partitions
         self.next_offsets = VersionedTable(spark, f"{self.path}/next_offsets")
 
     def publish(self, rows: DataFrame, batch_id: int, order: list[str]) -> None:
-        """Append ``rows``, placed in each partition by the columns ``order``.
+        """Append ``rows``, placed in each partition by the columns ``order``."""
+        if not self.outcomes:
+            return self._publish(rows, batch_id, order)
+        try:
+            self._publish(rows, batch_id, order)
+        except Exception as error:
+            self.outcomes.failed(self.name, batch_id, error)
+            raise
+        written = self.spark.read.schema("partition int, offset bigint").parquet(str(self._visible(batch_id)))
+        self.outcomes.written(self.name, batch_id, written)
+
+    def _publish(self, rows: DataFrame, batch_id: int, order: list[str]) -> None:
+        """Number the rows of each partition and make them visible.
 
         Rows are sorted in ranges over many tasks, so that a partition with a hot key
         is never numbered by one task: only the sizes of the ranges are added up.
@@ -71,10 +85,12 @@ class Topic(BatchLog):
         if "timestamp" not in rows.columns:
             rows = rows.withColumn("timestamp", F.current_timestamp())
         aside = f"{self.path}/sorted/batch-{batch_id:012d}"
+        rows.persist()  # finding the ranges reads the rows once more
         (rows.withColumn("topic", F.lit(self.name))
          .withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(self.partitions)).cast("int"))
          .repartitionByRange("partition", *order).sortWithinPartitions("partition", *order)
          .withColumn("_row", F.monotonically_increasing_id()).write.mode("overwrite").parquet(aside))
+        rows.unpersist()
         # The upper bits of a row number name the task that wrote the row.
         placed = self.spark.read.parquet(aside).withColumn("_range", F.shiftright("_row", 33))
         earlier = Window.partitionBy("partition").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
