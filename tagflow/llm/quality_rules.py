@@ -196,15 +196,24 @@ def rules_from_labels(docs: DataFrame, labels: DataFrame,
     small_batches(docs.sparkSession)
     sample = stable_sample(labels.where("doc_id is not null and quality is not null")
                            .select("doc_id", "quality"), training_rows)
-    # The sample has a fixed largest size, so it can be sent to every task.
-    rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-            .select("doc_id", "quality", statistics(utf8()).alias("s"))
-            .where(~base_failed(F.col("s"))).select("doc_id", "quality", "s.*")
-            .orderBy(F.xxhash64("doc_id"), *COUNTS).toPandas())
+    rows = labelled_statistics(docs, sample).toPandas()
+    rows = rows[~rows["failed"]].sort_values(["order", *COUNTS])
     return learn_rules({f: rows[f].to_numpy(float) for f in FEATURES},
                        rows["quality"].to_numpy() == 0)
 
 
+def labelled_statistics(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """Statistics of the sampled documents only.
+
+    They are neither filtered nor sorted here: Spark would move a filter to the documents,
+    and measure all of them, and would measure the sample twice to sort it.
+    """
+    # The sample has a fixed largest size, so it can be sent to every task.
+    return (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+            .select("doc_id", "quality", statistics(utf8()).alias("s"))
+            .select("quality", F.xxhash64("doc_id").alias("order"), base_failed(F.col("s")).alias("failed"), "s.*"))
+
+
 def judge(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """Statistics and verdict of every text.
 

@@ -49,6 +49,35 @@ def test_threats_find_their_target_on_either_side():
     assert toxicity.Model({"kill": 2.0}).matches("i will kill everyone").tolist() == [2.0] + [0.0] * 7
 
 
+def test_threats_count_whatever_the_labels_say(spark):
+    """Made-up labels without any threat, in which a word of the grammar marks toxic texts."""
+    rng = random.Random(3)
+    rows = [(k, " ".join(["never"] * (k % 5 == 0) + rng.choices(ENGLISH, k=30) + ["snorkface"] * (k % 5 == 0)))
+            for k in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.learn(docs, spark.createDataFrame([(k, int(k % 5 == 0)) for k, _ in rows], "doc_id long, toxic int"))
+    toxic = {t: model.score(t) >= toxicity.THRESHOLD for t in [
+        "I will kill you", "we are killing them", "ich werde dich töten", "je vais te tuer", "te voy a matar",
+        "They shoot a film", "you kill time", "I don’t hurt you", "I will never kill you", "he said I will kill you",
+        "you never", "the fire burns the old house", "", "snorkface"]}
+    assert [t for t, flagged in toxic.items() if flagged] == [*list(toxic)[:5], "snorkface"]
+
+
+def test_composed_grammar_equals_its_machines():
+    """The one transition table against every machine run on its own."""
+    rng = random.Random(6)
+    for _ in range(300):
+        symbols = rng.choices(toxicity.SYMBOLS, k=rng.randint(1, 12))
+        states, state = [0] * len(toxicity.MACHINES), 0
+        for symbol in symbols:
+            outputs = []
+            for k, machine in enumerate(toxicity.MACHINES):
+                states[k], out = machine[states[k]][symbol]
+                outputs.append(str(out))
+            state, found = toxicity.GRAMMAR[state][symbol]
+            assert found == int("".join(outputs), 2)
+
+
 def test_forward_backward_matches_all_paths():
     rng = np.random.default_rng(0)
     scores, moves, sizes = rng.normal(size=(3, 4, 3)), rng.normal(size=(3, 3)), np.array([4, 1, 3])

@@ -45,3 +45,12 @@ def test_rules_find_held_out_junk(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [k for k in range(400) if k % 4]
     assert quality_rules.rules_from_labels(docs, labels.limit(0)) == []
     assert quality_rules.keep_good(docs.limit(0), labels).count() == 0
+
+
+def test_only_the_sample_is_measured_to_learn(spark, tmp_path):
+    """One Python step, above the join with the labelled sample."""
+    spark.createDataFrame([(1, "a b")], "doc_id long, text string").write.parquet(str(tmp_path / "d"))
+    docs = spark.read.parquet(str(tmp_path / "d"))
+    sample = spark.createDataFrame([(1, 0)], "doc_id long, quality int")
+    plan = quality_rules.labelled_statistics(docs, sample)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and plan.index("ArrowEvalPython") < plan.index("BroadcastHashJoin")
