@@ -43,9 +43,9 @@ ALLOWED = re.compile(
     r"|([A-Za-z]+|[0-9]+)([_/=-]([A-Za-z]+|[0-9]+))+")              # names, dates and paths
 
 SAMPLE = re.compile(r"(?i:example|sample|placeholder|dummy|redacted|changeme)|xxxx|XXXX")
-# What such a word speaks for: the letters and digits around it, or the well-known key of AWS's manuals.
+# What such a word speaks for: letters and digits near it, or the well-known key of AWS's manuals.
 PART = re.compile(r"wJalrXUtnFEMI/K7MDENG/bPxRfiCY[A-Za-z]+|[A-Za-z0-9]+")
-LONGEST_SAMPLE = 100  # in longer random text, such a word is there by chance
+SAMPLE_REACH = 40  # characters on either side that a word can speak for
 
 
 def random_stretches(run: str, window: int = WINDOW) -> list[tuple[int, int]]:
@@ -92,24 +92,34 @@ def blanked(text: str, spans: list[tuple[int, int]]) -> str:
     return "".join(parts) + text[at:]
 
 
+def excused(run: str) -> list[tuple[int, int]]:
+    """What the sample words of ``run`` speak for.
+
+    A word that has random text on both sides of all it could speak for stands in a longer
+    key by chance, and excuses nothing.
+    """
+    found = []
+    for part in PART.finditer(run):
+        for word in SAMPLE.finditer(part[0]):
+            start = max(part.start() + word.start() - SAMPLE_REACH, part.start())
+            end = min(part.start() + word.end() + SAMPLE_REACH, part.end())
+            if not (random_stretches(run[max(start - WINDOW, 0):start]) and random_stretches(run[end:end + WINDOW])):
+                found.append((start, end))
+    return found
+
+
 def random_keys(run: str) -> list[tuple[int, int]]:
     """High-entropy parts of ``run`` that are neither harmless nor samples."""
     if ALLOWED.fullmatch(run):
         return []
     found = random_stretches(run)
-    if not found or not SAMPLE.search(run):
+    samples = excused(run) if found and SAMPLE.search(run) else []
+    if not samples:
         return found
-    samples = [m.span() for m in PART.finditer(run)
-               if m.end() - m.start() <= LONGEST_SAMPLE and SAMPLE.search(m[0])]
     rest = blanked(run, samples)
-    keys = []
-    for start, end in found:
-        if end - start > LONGEST_SAMPLE:
-            keys.append((start, end))
-        else:
-            keys += [(start + m.start() + a, start + m.start() + b) for m in CANDIDATE.finditer(rest[start:end])
-                     if not ALLOWED.fullmatch(m[0]) for a, b in random_stretches(m[0])]
-    return keys
+    return [(start + m.start() + a, start + m.start() + b) for start, end in found
+            for m in CANDIDATE.finditer(rest[start:end]) if not ALLOWED.fullmatch(m[0])
+            for a, b in random_stretches(m[0])]
 
 
 def find_secrets(data: bytes) -> list[tuple[int, int, int]]:

@@ -73,6 +73,15 @@ def test_sample_words_speak_only_for_their_own_part():
         assert secret_scan.find_secrets(run.encode()) == [], run
 
 
+def test_the_length_of_a_run_changes_nothing():
+    """Made-up random text around a sample word: what lies far from the word is found at any length."""
+    text = "".join(random.Random(4).choices("abcdefghijkmnpqrstuvwyzABCDEFGHJKLMNPQRSTUVWYZ23456789", k=2000))
+    for length in (70, 99, 101, 150, 2000):
+        assert secret_scan.random_keys("dummy" + text[:length]) == [(45, 5 + length)], length
+        inside = text[:length] + "dummy" + text[:length]
+        assert secret_scan.random_keys(inside) == secret_scan.random_stretches(inside), length
+
+
 def test_random_keys_are_found_and_harmless_runs_are_not(spark):
     harmless = ["123e4567-e89b-12d3-a456-426614174000", "internationalisation-and-localisation",
                 "a/path/to/2024/report/with/many/parts", "=" * 40, "EXAMPLE" + KEY]
