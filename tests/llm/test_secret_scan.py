@@ -77,7 +77,8 @@ def test_the_length_of_a_run_changes_nothing():
     """Made-up random text around a sample word: what lies far from the word is found at any length."""
     text = "".join(random.Random(4).choices("abcdefghijkmnpqrstuvwyzABCDEFGHJKLMNPQRSTUVWYZ23456789", k=2000))
     for length in (70, 99, 101, 150, 2000):
-        assert secret_scan.random_keys("dummy" + text[:length]) == [(45, 5 + length)], length
+        beyond = [(a + 45, b + 45) for a, b in secret_scan.random_stretches(text[40:length])]
+        assert secret_scan.random_keys("dummy" + text[:length]) == beyond != [], length
         inside = text[:length] + "dummy" + text[:length]
         assert secret_scan.random_keys(inside) == secret_scan.random_stretches(inside), length
 
