@@ -22,8 +22,8 @@ def people(rng, count):
 
 def programs(rng, first):
     for k in range(20):  # repeats few texts at random times
-        yield first, f"Buy item {rng.randrange(99)} now @someone {rng.choice(['today', 'here'])}", k * 7 * MINUTE + rng.randrange(
-            7 * MINUTE)
+        text = f"Buy item {rng.randrange(99)} now @someone {rng.choice(['today', 'here'])}"
+        yield first, text, k * 7 * MINUTE + rng.randrange(7 * MINUTE)
     for k in range(25):  # posts something new every three minutes
         yield first + 1, f"Weather report {rng.getrandbits(60):x}", k * 3 * MINUTE + rng.randrange(4000)
     for k in range(2):  # a coincidence is no proof
