@@ -10,16 +10,16 @@ however common, is ever gathered in one place.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.llm.tables import small_batches, utf8
-from tagflow.session import checkpoint_root
+from tagflow.llm.tables import small_batches, stored, utf8
 from tagflow.sources.tables import read_table
 
 WINDOW = 13
@@ -27,12 +27,14 @@ SLACK = 2
 GAP = 64                    # free positions around each text, more than any window and slack
 BLOCK_WORDS = 1 << 18       # a block closes once it holds this many
 QUERY_WINDOWS = 1 << 18     # phrases sent to the tasks at once
+WORD_BYTES = 4              # fewer than most words take, so that a task's phrases fit one block
 CANDIDATES = 1 << 18        # positions tried at once
 # Letters a-z, digits and everything beyond ASCII make words; A-Z are lower-cased.
 FOLDED = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else c + 32 if 65 <= c <= 90 else 32
                for c in range(256))
 
 INDEX_TYPE = "ids array<bigint>, starts binary, sizes binary, terms binary, counts binary, places binary"
+BLOCK_TYPE = "task int, number int, words binary, items array<string>, rows binary, owner binary"
 FOUND_TYPE = "array<struct<doc:int, item:string, exact:boolean>>"
 
 
@@ -76,30 +78,25 @@ def build_index(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), utf8().alias("text")).mapInArrow(index, INDEX_TYPE)
 
 
+@dataclass
 class Phrases:
-    """All windows of a set of items, as rows of word numbers; -1 fills up short ones."""
+    """Word windows of a set of items.
 
-    def __init__(self, window: int = WINDOW):
-        self.window = window
-        self.words: dict[bytes, int] = {}
-        self.items: list[str] = []
-        self.rows: list[list[int]] = []
-        self.owner: list[int] = []
+    Every row of ``rows`` numbers a window's ``words``; -1 fills up short ones. Row k
+    belongs to ``items[owner[k]]``.
+    """
 
-    def add(self, item: str, text: bytes) -> None:
-        ids = [self.words.setdefault(w, len(self.words)) for w in split_words(text)]
-        if ids:
-            starts = range(max(1, len(ids) - self.window + 1))
-            self.rows += [(ids[s:s + self.window] + [-1] * self.window)[:self.window] for s in starts]
-            self.owner += [len(self.items)] * len(starts)
-            self.items.append(item)
+    words: list[bytes]
+    items: list[str]
+    rows: np.ndarray
+    owner: np.ndarray
 
     def search(self, terms: bytes, counts: np.ndarray, places: np.ndarray, slack: int
                ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Windows found in one block as arrays (row, start, exact)."""
         number = {t: k for k, t in enumerate(terms.split())}
         own = np.array([number.get(w, -1) for w in self.words] + [-2], np.int64)
-        rows = own[np.array(self.rows, np.int64).reshape(-1, self.window)]  # a filler becomes -2
+        rows = own[self.rows]  # a filler becomes -2
         alive = np.flatnonzero((rows != -1).all(axis=1) & (rows[:, 0] >= 0))
         rows = rows[alive]
         often = np.where(rows >= 0, counts[np.maximum(rows, 0)] if len(counts) else 0, 1 << 40)
@@ -118,7 +115,7 @@ class Phrases:
             nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             start = places[lists[rarest[row]] + nth] - order[row, 0]
             exact = np.ones(len(row), bool)
-            for k in range(1, self.window):
+            for k in range(1, rows.shape[1]):
                 place = order[row, k]
                 term = rows[row, place]
                 at = start + place
@@ -131,17 +128,55 @@ class Phrases:
             yield alive[row], start, exact
 
 
-def query_blocks(items: DataFrame, window: int = WINDOW,
-                 limit: int = QUERY_WINDOWS) -> Iterator[Phrases]:
-    """The items' phrases in blocks of a bounded size, read one partition at a time."""
-    block = Phrases(window)
-    rows = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), utf8())
-    for item, text in rows.toLocalIterator():
-        block.add(item, bytes(text))
-        if len(block.rows) >= limit:
-            yield block
-            block = Phrases(window)
-    yield block
+def phrase_blocks(items: DataFrame, window: int = WINDOW, most: int = QUERY_WINDOWS) -> DataFrame:
+    """The items' windows as a stored table of blocks, none with more than ``most`` of them.
+
+    Tasks share the items by the length of their texts. An item with more windows than
+    a block may hold goes on in the next.
+    """
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.schema([("task", pa.int32()), ("number", pa.int32()), ("words", pa.binary()),
+                          ("items", pa.list_(pa.string())), ("rows", pa.binary()), ("owner", pa.binary())])
+        task, number = TaskContext.get().partitionId(), 0
+        words, names, rows, held = {}, [], [], 0
+
+        def block() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([{
+                "task": task, "number": number, "words": b" ".join(words), "items": names,
+                "rows": np.concatenate(rows).astype("<i4").tobytes(),
+                "owner": np.repeat(np.arange(len(rows)), list(map(len, rows))).astype("<i4").tobytes()}], kind)
+
+        for batch in batches:
+            for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                own = split_words(text.as_py())
+                at, left = 0, max(1, len(own) - window + 1) if own else 0
+                while left:
+                    taken = min(left, most - held)
+                    ids = np.array([words.setdefault(w, len(words)) for w in own[at:at + taken + window - 1]])
+                    ids = np.concatenate([ids, np.full(max(0, window - len(ids)), -1)])
+                    rows.append(np.lib.stride_tricks.sliding_window_view(ids, window))
+                    names.append(name)
+                    at, left, held = at + taken, left - taken, held + taken
+                    if held == most:
+                        yield block()
+                        number += 1
+                        words, names, rows, held = {}, [], [], 0
+        if held:
+            yield block()
+
+    small_batches(items.sparkSession)
+    texts = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), utf8().alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    spread = texts.repartition(1 + size // (WORD_BYTES * most))
+    return stored(spread.mapInArrow(collect, BLOCK_TYPE), "phrases")
+
+
+def read_blocks(blocks: DataFrame, window: int) -> Iterator[Phrases]:
+    """One block after the other; the driver never holds two."""
+    for task, number in sorted(map(tuple, blocks.select("task", "number").collect())):
+        row = blocks.where((F.col("task") == task) & (F.col("number") == number)).first()
+        yield Phrases(bytes(row["words"]).split(), row["items"],
+                      np.frombuffer(row["rows"], "<i4").reshape(-1, window), np.frombuffer(row["owner"], "<i4"))
 
 
 def _mark(index: DataFrame, block: Phrases, slack: int) -> DataFrame:
@@ -151,8 +186,7 @@ def _mark(index: DataFrame, block: Phrases, slack: int) -> DataFrame:
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases = sent.value
-        lengths = np.array([sum(w >= 0 for w in r) for r in phrases.rows], np.int64)
-        owner = np.array(phrases.owner, np.int64)
+        lengths = (phrases.rows >= 0).sum(axis=1)
         for batch in batches:
             for row in batch.to_pylist():
                 starts, sizes = (np.frombuffer(row[c], "<i8") for c in ("starts", "sizes"))
@@ -165,7 +199,7 @@ def _mark(index: DataFrame, block: Phrases, slack: int) -> DataFrame:
                     np.add.at(edges, start[exact], 1)
                     np.add.at(edges, start[exact] + lengths[k[exact]], -1)
                     doc = np.searchsorted(starts, start + slack, side="right") - 1
-                    pairs |= set(zip(doc.tolist(), owner[k].tolist(), exact.tolist()))
+                    pairs |= set(zip(doc.tolist(), phrases.owner[k].tolist(), exact.tolist()))
                 hit = np.cumsum(edges)[:end] > 0
                 if row["hit"]:
                     hit |= np.unpackbits(np.frombuffer(row["hit"], np.uint8), count=end).astype(bool)
@@ -177,12 +211,13 @@ def _mark(index: DataFrame, block: Phrases, slack: int) -> DataFrame:
     return index.mapInArrow(mark, schema)
 
 
-def search_index(index: DataFrame, items: DataFrame, window: int = WINDOW,
-                 slack: int = SLACK) -> DataFrame:
+def search_index(index: DataFrame, items: DataFrame, window: int = WINDOW, slack: int = SLACK,
+                 most: int = QUERY_WINDOWS) -> DataFrame:
     """Occurrences of the items' word windows in every indexed text.
 
-    ``items`` has (item_id, text). Its phrases are sent to the tasks in blocks of a
-    bounded size, whatever their number. Returns (doc_id, n_words, n_hit, items,
+    ``items`` has (item_id, text). Its phrases are sent to the tasks in blocks of at most
+    ``most``, whatever their number; the marked index is stored between two blocks, so
+    that no task ever holds more than one. Returns (doc_id, n_words, n_hit, items,
     near_items): ``n_hit`` counts the words inside any exact window, ``items`` lists
     the items with one, ``near_items`` those with a window whose words all lie within
     ``slack`` positions of their places, exact ones included. Items without id go by
@@ -191,8 +226,8 @@ def search_index(index: DataFrame, items: DataFrame, window: int = WINDOW,
     if window + slack > GAP:
         raise ValueError(f"window and slack must not exceed {GAP} words together")
     marked = index.withColumns({"hit": F.lit(None).cast("binary"), "found": F.lit(None).cast(FOUND_TYPE)})
-    for block in query_blocks(items, window):
-        marked = _mark(marked, block, slack)
+    for number, block in enumerate(read_blocks(phrase_blocks(items, window, most), window)):
+        marked = _mark(stored(marked, "marked-index") if number else marked, block, slack)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_hit", pa.int64()),
@@ -200,10 +235,11 @@ def search_index(index: DataFrame, items: DataFrame, window: int = WINDOW,
         for batch in batches:
             for row in batch.to_pylist():
                 starts, sizes = (np.frombuffer(row[c], "<i8") for c in ("starts", "sizes"))
-                hit = np.unpackbits(np.frombuffer(row["hit"], np.uint8))
+                hit = (np.zeros(int(starts[-1] + sizes[-1]), np.uint8) if row["hit"] is None  # no phrases
+                       else np.unpackbits(np.frombuffer(row["hit"], np.uint8)))
                 upto = np.concatenate([[0], np.cumsum(hit, dtype=np.int64)])
                 exact, near = ([set() for _ in sizes] for _ in range(2))
-                for f in row["found"]:
+                for f in row["found"] or []:
                     near[f["doc"]].add(f["item"])
                     if f["exact"]:
                         exact[f["doc"]].add(f["item"])
@@ -224,10 +260,7 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     Adds ``contaminated`` to what ``search_index`` returns: at least one word in twenty
     of the document lies inside a benchmark window.
     """
-    spark = docs.sparkSession
-    path = f"{checkpoint_root(spark)}/positional-index-{uuid.uuid4().hex}"
-    build_index(docs).write.parquet(path)
-    return search_index(spark.read.schema(INDEX_TYPE).parquet(path), items).withColumn(
+    return search_index(stored(build_index(docs), "positional-index"), items).withColumn(
         "contaminated", F.expr("n_hit > 0 and 20 * n_hit >= n_words"))
 
 

@@ -4,8 +4,9 @@ A linear-chain conditional random field labels every word. What speaks for a lan
 is read from the word itself: the word as a whole, its first and last letters, and the
 character n-grams inside; transition weights learned with them say how likely the
 language changes between neighbours. Forward-backward gives each word's posterior, and
-a document gets the language with the largest share. Chains are at most ``CHAIN`` words
-long; a text is covered by as many as it needs.
+a document gets the language with the largest share. A text is one chain, however long.
+It is worked through in pieces of ``CHAIN`` words at once, which pass each other what the
+words before and after them say, so the cuts change nothing.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from tagflow.sources.tables import read_table
 CHAIN = 64
 SLOTS = 1 << 16             # hashed features
 TRAINING_CHAINS = 4_000
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_BYTES = 1 << 26
 UNKNOWN = "und"
 
 
@@ -68,13 +69,46 @@ def word_scores(weights: np.ndarray, slots: np.ndarray, owner: np.ndarray, words
     return np.stack([np.bincount(owner, w[slots], words) for w in weights.T], axis=1)
 
 
-def forward_backward(scores: np.ndarray, moves: np.ndarray, sizes: np.ndarray
-                     ) -> tuple[np.ndarray, np.ndarray]:
+def crossings(scores: np.ndarray, moves: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How a message crosses each padded chain: the product of its steps, (chain, label, label)."""
+    local = np.exp(scores - scores.max(axis=2, keepdims=True), dtype=np.float64)
+    step = np.exp(moves)
+    product = local[:, 0, :, None] * np.eye(len(moves))
+    for t in range(1, scores.shape[1]):
+        now = (product.reshape(-1, len(moves)) @ step).reshape(product.shape) * local[:, t, None, :]
+        now /= now.sum(axis=(1, 2), keepdims=True)
+        product = np.where((t < sizes)[:, None, None], now, product)
+    return product
+
+
+def pass_on(products: np.ndarray, moves: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Messages (before, after) that reach each piece of a text from the pieces on its two sides.
+
+    ``pieces`` counts those of each text, which follow one another in ``products``.
+    """
+    step = np.exp(moves)
+    before, after = np.ones(products.shape[:2]), np.ones(products.shape[:2])
+    ends = np.cumsum(pieces)
+    for k in range(1, pieces.max(initial=0)):
+        long = pieces > k
+        at = (ends - pieces)[long] + k
+        now = np.einsum("ci,cij->cj", before[at - 1], products[at - 1]) @ step
+        before[at] = now / now.sum(axis=1, keepdims=True)
+        at = ends[long] - 1 - k
+        now = np.einsum("cij,cj->ci", products[at + 1], after[at + 1]) @ step.T
+        after[at] = now / now.sum(axis=1, keepdims=True)
+    return before, after
+
+
+def forward_backward(scores: np.ndarray, moves: np.ndarray, sizes: np.ndarray, before: np.ndarray | float = 1.0,
+                     after: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray]:
     """Posteriors of padded chains.
 
     ``scores`` is (chain, place, label), ``moves`` (label, label) in logs, ``sizes``
-    the length of each chain. Returns the posterior of every place, zero on padding,
-    and the expected number of moves between labels, summed over all chains.
+    the length of each chain. ``before`` and ``after`` are the messages from what stands
+    on both sides of a chain; only one without padding can have something after it.
+    Returns the posterior of every place, zero on padding, and the expected number of
+    moves between labels, summed over all chains.
     """
     chains, length, labels = scores.shape
     here = np.arange(length)[None, :, None] < sizes[:, None, None]
@@ -83,7 +117,9 @@ def forward_backward(scores: np.ndarray, moves: np.ndarray, sizes: np.ndarray
     step = np.exp(moves)
     ahead = np.empty_like(local)
     back = np.ones_like(local)
-    ahead[:, 0] = local[:, 0] / local[:, 0].sum(axis=1, keepdims=True)
+    back[:, -1] = after
+    ahead[:, 0] = before * local[:, 0]
+    ahead[:, 0] /= ahead[:, 0].sum(axis=1, keepdims=True)
     for t in range(1, length):
         now = (ahead[:, t - 1] @ step) * local[:, t]
         ahead[:, t] = now / now.sum(axis=1, keepdims=True)
@@ -108,6 +144,7 @@ class Tagger:
     moves: np.ndarray
     known: dict[bytes, int] = field(default_factory=dict, repr=False)
     scores: np.ndarray | None = field(default=None, repr=False)
+    held: int = 0  # bytes that the remembered words take, roughly
 
     def _learn(self, pieces: list[bytes]) -> None:
         """Give each piece the row of its scores; row 0 stands for pieces without letters."""
@@ -117,11 +154,13 @@ class Tagger:
             new = word_scores(self.weights, *features(list(row)), len(row))
             self.scores = np.concatenate([self.scores, new.astype(np.float32)])
         self.known.update((p, row.get(w, 0)) for p, w in zip(pieces, words))
+        self.held += sum(map(len, pieces)) + 100 * len(pieces)
 
     def shares(self, texts: list[bytes]) -> np.ndarray:
         """Share of each language in each text; all zero if it has no letter."""
-        if self.scores is None or len(self.known) > REMEMBERED_WORDS:
+        if self.scores is None or self.held > REMEMBERED_BYTES:
             self.known.clear()
+            self.held = 0
             self.scores = np.zeros((1, len(self.languages)), np.float32)
         split = [text.split() for text in texts]
         new = {p for pieces in split for p in pieces if p not in self.known}
@@ -138,9 +177,12 @@ class Tagger:
             sizes = np.concatenate([np.minimum(CHAIN, len(i) - np.arange(0, len(i), CHAIN)) for i in ids])
             padded = np.zeros((len(owner), CHAIN), np.int64)
             padded[np.arange(CHAIN) < sizes[:, None]] = np.concatenate(ids)
-            for at in range(0, len(owner), 4096):
-                part = slice(at, at + 4096)
-                post, _ = forward_backward(self.scores[padded[part]], self.moves, sizes[part])
+            parts = [slice(at, at + 4096) for at in range(0, len(owner), 4096)]
+            products = np.concatenate([crossings(self.scores[padded[p]], self.moves, sizes[p]) for p in parts])
+            before, after = pass_on(products, self.moves, np.bincount(owner))
+            for part in parts:
+                post, _ = forward_backward(self.scores[padded[part]], self.moves, sizes[part],
+                                           before[part], after[part])
                 np.add.at(total, owner[part], post.sum(axis=1))
         return total / np.maximum(total.sum(axis=1, keepdims=True), 1e-300)
 

@@ -40,10 +40,10 @@ def test_exact_hits_match_a_scan(spark, monkeypatch):
     expected = sorted((i, *scan(t, items, 4)) for i, t in docs)
     assert sorted((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in found) == expected
     assert all(set(r["items"]) <= set(r.near_items) for r in found)
-    # Sending the phrases in several blocks finds the same.
-    monkeypatch.setattr(decontamination.query_blocks, "__defaults__", (13, 10))
-    again = decontamination.search_index(index, queries, window=4).collect()
-    assert sorted((r.doc_id, r.n_hit) for r in again) == sorted((r.doc_id, r.n_hit) for r in found)
+    # Sending the phrases in several blocks, some of which end inside an item, finds the same.
+    assert decontamination.phrase_blocks(queries, 4, 25).count() > 2
+    again = decontamination.search_index(index, queries, window=4, most=25).collect()
+    assert sorted(map(repr, again)) == sorted(map(repr, found))
 
 
 def test_proximity_and_verdict(spark):

@@ -98,6 +98,19 @@ def test_forward_backward_matches_all_paths():
     assert np.allclose(expected, total)
 
 
+def test_cutting_a_text_into_pieces_changes_nothing(monkeypatch):
+    rng = random.Random(4)
+    weights = np.random.default_rng(4).normal(size=(language_id.SLOTS, 3))
+    moves = np.array([[1.5, -1, 0], [0, 2, -1], [-2, 0, 1]])
+    texts = [" ".join(rng.choices(ENGLISH + GERMAN, k=k)).encode() for k in (0, 1, 4, 5, 8, 300, 7, 41)]
+    shares = []
+    for chain in (1000, 4, 1):
+        monkeypatch.setattr(language_id, "CHAIN", chain)
+        shares.append(language_id.Tagger(["a", "b", "c"], weights, moves).shares(texts))
+    assert shares[0][0].sum() == 0 and np.allclose(shares[0][1:].sum(axis=1), 1)
+    assert np.allclose(shares[0], shares[1]) and np.allclose(shares[0], shares[2])
+
+
 def test_language_of_held_out_and_mixed_texts(spark):
     rng = random.Random(2)
     rows = [(k, " ".join(rng.choices((ENGLISH, GERMAN)[k % 2], k=rng.randint(3, 300))), ("en", "de")[k % 2])
