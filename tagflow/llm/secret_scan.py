@@ -3,7 +3,9 @@
 Beside three fixed forms, every long run of key-like characters is scanned with a
 sliding window. The window's Shannon entropy is kept up to date from symbol counts
 as it moves. Each character class has its own threshold, because a random
-hexadecimal string carries fewer bits a character than a random base-64 one. Runs
+hexadecimal string carries fewer bits a character than a random base-64 one. Long names
+and compound words reach the same entropy, but their letters follow each other as in words;
+such windows do not count. Runs
 that an allow-list knows as harmless are passed over, and so are made-up keys that
 say so, but not what stands beside them.
 """
@@ -36,6 +38,14 @@ CLASSES = [(frozenset("0123456789abcdefABCDEF"), 3.0),
            (frozenset("abcdefghijklmnopqrstuvwxyz0123456789"), 3.6),
            (frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"), 3.6),
            (frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"), 3.8)]
+# Letter pairs that are frequent in English, French, German, Italian, Portuguese or Spanish words.
+WORD_PAIRS = frozenset("""
+ac ad ag al am an ar as at au be bl bo ca ce ch ci ck co ct da de di do ea ec ed ee ef ei el em en er es et eu ex
+fa fe fi fo fr ft ga ge gh gr ha he hi ho ht ic id ie if ig il im in io ir is it ke la le li ll lo ly ma me mi mo
+mp na nd ne ng ni no ns nt od of ol om on op or os ou ov ow pa pe pl po pr qu ra rd re ri ro rs rt ry sa sc se sh
+si so sp ss st su ta te th ti to tr ts tt tu ty ue ui ul um un ur us ut va ve vi wa we wi wo ze""".split())
+WORDLIKE = 0.5   # least share of such pairs among all letter pairs in a window of words
+LETTER_PAIRS = 9  # fewer in a window tell nothing
 # Runs that look random or long but are no secrets.
 ALLOWED = re.compile(
     r"[^0-9]*|[0-9_=+/-]*"                                          # words, numbers and rulers
@@ -55,6 +65,8 @@ def random_stretches(run: str, window: int = WINDOW) -> list[tuple[int, int]]:
     outside = [0] * len(CLASSES)  # characters in the window that a class lacks
     digits = 0
     total = 0.0                   # sum of c * log2(c) over the window's symbol counts
+    low = run.lower()
+    pairs = common = 0            # neighbouring letters in the window, and those frequent in words
 
     def move(c: str, by: int) -> None:
         nonlocal total, digits
@@ -67,9 +79,15 @@ def random_stretches(run: str, window: int = WINDOW) -> list[tuple[int, int]]:
 
     for end, c in enumerate(run, 1):
         move(c, 1)
+        new = low[max(end - 2, 0):end]
+        pairs += end > 1 and new.isalpha()
+        common += new in WORD_PAIRS
         if end > window:
             move(run[end - window - 1], -1)
-        if end < window or not digits:
+            old = low[end - window - 1:end - window + 1]
+            pairs -= old.isalpha()
+            common -= old in WORD_PAIRS
+        if end < window or not digits or (pairs >= LETTER_PAIRS and common >= WORDLIKE * pairs):
             continue
         least = next((t for (_, t), n in zip(CLASSES, outside) if n == 0), None)
         if least is not None and log2(window) - total / window >= least:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 from math import log2
 
 from tagflow.llm import secret_scan
@@ -94,3 +95,30 @@ def test_random_keys_are_found_and_harmless_runs_are_not(spark):
     assert clean[1].text == "é [entropy removed] end" and clean[1].n_chars == len(clean[1].text)
     assert clean[2].text == rows[1][1] and clean[3].text is None
     assert secret_scan.redact(docs.limit(0)).count() == 0
+
+
+def test_long_names_are_no_secrets_but_random_keys_are():
+    """Made-up names of words and numbers, and made-up random keys."""
+    rng = random.Random(8)
+    words = ("account user profile version model learned test final data window count stream batch request response "
+             "encryption signature public private record storage network message controller manager handler configuration "
+             "versicherung fahrzeug haftpflicht rechnung kunden datos cuenta archivo montant facture client").split()
+
+    def name():
+        parts = rng.choices(words, k=4)
+        parts.insert(rng.randint(1, 4), str(rng.randint(1, 2030)))
+        return rng.choice([lambda: "_".join(parts), lambda: "".join(parts),
+                           lambda: "".join(p.capitalize() for p in parts)])()
+
+    def found(text):
+        return any(kind == 3 for _, kind, _ in secret_scan.find_secrets(text.encode()))
+
+    assert not any(map(found, ["sha256WithRSAEncryption", "Kraftfahrzeughaftpflichtversicherung2024",
+                               "test_learned_text_models_r02_final_version"]))
+    assert sum(found(name()) for _ in range(1000)) <= 20
+    letters = string.ascii_letters + string.digits
+    keys = ["".join(rng.choices(letters, k=32)) for _ in range(1000)]
+    assert sum(map(found, keys)) >= 970
+    # A key joined to a name is still found, whole.
+    spans = secret_scan.find_secrets(f"customer_account_service_{keys[0]}".encode())
+    assert spans and spans[-1][2] == 25 + 32 and spans[-1][0] <= 25
