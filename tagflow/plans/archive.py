@@ -355,6 +355,16 @@ def top_hashtags(spark: SparkSession, sf_dir: str, limit: int = TOP_LIMIT) -> Da
         "window_start_ms", "rank", "hashtag", "count")
 
 
+def trend_episodes(spark: SparkSession, sf_dir: str, limit: int = TOP_LIMIT) -> DataFrame:
+    """Every unbroken stay of a hashtag among the most used of each minute, and its best rank."""
+    by_minute = Window.partitionBy("hashtag").orderBy("window_start_ms")
+    # Through a stay, the minute and its number grow alike.
+    stay = F.col("window_start_ms") - F.row_number().over(by_minute) * MINUTE_MS
+    return top_hashtags(spark, sf_dir, limit).withColumn("stay", stay).groupBy("hashtag", "stay").agg(
+        F.min("window_start_ms").alias("start_ms"), (F.max("window_start_ms") + MINUTE_MS).alias("end_ms"),
+        F.min("rank").alias("best_rank"), F.sum("count").alias("count")).drop("stay")
+
+
 def top_hashtags_by_lang(spark: SparkSession, sf_dir: str, limit: int = TOP_LIMIT) -> DataFrame:
     """The most used hashtags of each status language over the whole archive."""
     per = hashtag_counts_by_lang(spark, sf_dir)

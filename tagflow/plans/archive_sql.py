@@ -290,3 +290,19 @@ SELECT hashtag, CAST(sum(n) AS BIGINT) AS "count", first(user_id ORDER BY n DESC
        max(n) AS top_count, max(n) / sum(n) AS top_share
 FROM per GROUP BY 1
 """
+
+TREND_EPISODES_SQL = ARCHIVE_OCCURRENCES_CTE + """
+, per AS (SELECT hashtag, ts_ms // 60000 AS minute, count(*) AS n FROM tags GROUP BY 1, 2)
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY minute ORDER BY n DESC, hashtag) AS place FROM per
+), top AS (SELECT * FROM ranked WHERE place <= 10)
+, entered AS (
+  SELECT *, NOT EXISTS (SELECT 1 FROM top b WHERE b.hashtag = a.hashtag AND b.minute = a.minute - 1) AS first
+  FROM top a
+), stays AS (
+  SELECT *, count(*) FILTER (WHERE first) OVER (PARTITION BY hashtag ORDER BY minute) AS stay FROM entered
+)
+SELECT hashtag, min(minute) * 60000 AS start_ms, (max(minute) + 1) * 60000 AS end_ms,
+       CAST(min(place) AS INTEGER) AS best_rank, CAST(sum(n) AS BIGINT) AS "count"
+FROM stays GROUP BY hashtag, stay
+"""

@@ -76,3 +76,18 @@ SELECT "user".id AS user_id,
        CAST(last_followers AS BIGINT) - first_followers AS growth
 FROM tweet_archive GROUP BY 1
 """
+
+HASHTAG_SPREADERS_SQL = """
+WITH uses AS (
+  SELECT "user".id AS author, "timestamp" AS used, unnest(hashtags) AS tag FROM tweet_archive
+), first AS (
+  SELECT author, lower(tag) AS tag, min(used) AS used FROM uses WHERE tag IS NOT NULL GROUP BY 1, 2
+), talks AS (
+  SELECT DISTINCT author, m.id AS source FROM (SELECT "user".id AS author, unnest(mentions) AS m FROM tweet_archive)
+  WHERE m.id <> author
+)
+SELECT b.author AS user_id, count(*) AS adoptions, count(DISTINCT a.author) AS adopters,
+       count(DISTINCT a.tag) AS hashtags
+FROM first a JOIN talks t ON t.author = a.author JOIN first b ON b.author = t.source AND b.tag = a.tag AND b.used < a.used
+GROUP BY 1
+"""

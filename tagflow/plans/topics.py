@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.functions import avro
-from tagflow.functions.tags import epoch_ms
+from tagflow.functions.tags import epoch_ms, floor_to
 from tagflow.operators.ordering import prefix_max
 from tagflow.plans.feed import encode_tweet_records
 from tagflow.session import new_run_dir
@@ -149,6 +149,26 @@ def split_shared_result_topic(spark: SparkSession, sf_dir: str, topic: str = "tr
         "partition", "offset", "job", "hashtag", "count")
 
 
+def uses_of_totals(records: DataFrame) -> DataFrame:
+    """Uses per hashtag and minute behind the running totals of plain result records.
+
+    A total counts for as much as it exceeds all earlier ones of its hashtag and topic
+    partition; repeated and outdated totals add nothing. Other records are left out.
+    """
+    totals = records.where(F.coalesce(avro.magic_byte(F.col("key")) != 0, F.lit(True))).select(
+        "partition", "offset", floor_to(epoch_ms(F.col("timestamp")), 60_000).alias("minute_ms"),
+        F.try_validate_utf8(F.col("key").cast("string")).alias("hashtag"),
+        avro.be_long(F.col("value")).alias("total")).where("hashtag is not null and total is not null")
+    known = prefix_max(totals, ["partition", "hashtag"], "offset", "total", before="known")
+    return known.withColumn("uses", F.col("total") - F.greatest("known", F.lit(0))).where("uses > 0").groupBy(
+        "hashtag", "minute_ms").agg(F.sum("uses").alias("uses"))
+
+
+def uses_from_published_totals(spark: SparkSession, sf_dir: str, topic: str = "trending-topic-2") -> DataFrame:
+    """Uses per minute, read back from what the running count job published."""
+    return uses_of_totals(read_topic(spark, table_path(sf_dir, "count_log")).where(F.col("topic") == topic))
+
+
 def replay_archive_to_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archived typed tweets re-encoded as framed Avro key and value records."""
     registry = _registry(spark, sf_dir)
