@@ -55,11 +55,14 @@ def typed_running_counts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def emitted_count_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every update record the running count job published, with its place in the result topic."""
+    """Every update record the running count job published, with its place in the result topic.
+
+    Each landed file of the topic brings one update for every hashtag that it uses.
+    """
     registry, topic, run = _setup(spark, sf_dir, "emitted_updates")
     results = Topic(spark, f"{run}/trending-topic-2")
     jobs.run(jobs.start_running_counts(spark, topic, registry, results, f"{run}/checkpoint",
-                                       "plain", AVAILABLE_NOW, max_files_per_trigger=1))
+                                       "plain", AVAILABLE_NOW, every_file=True))
     return results.read().select("partition", "offset", "hashtag", "count", "key", "value")
 
 

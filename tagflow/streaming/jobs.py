@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -218,21 +218,54 @@ def print_records(rows) -> None:
 def start_running_counts(spark: SparkSession, topic_path: str, registry: dict[int, dict],
                          results: Topic, checkpoint: str, encoding: str = "plain",
                          trigger: dict | None = None, label: str | None = "KTable",
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None, every_file: bool = False) -> StreamingQuery:
     """All-time hashtag counts from the tweet topic, published on every change.
 
     The count is a streaming aggregate in ``update`` mode, so only changed
     totals leave each micro-batch. ``encoding`` 'plain' publishes UTF-8 keys
     and 8-byte big-endian counts; 'avro' publishes framed Avro hashtag and
-    count records.
+    count records. With ``every_file``, a micro-batch of many files publishes
+    the totals after each of them, as if they had come one by one.
     """
     stream = topic_stream(spark, topic_path, max_files_per_trigger)
+    trigger = trigger or {"processingTime": "5 seconds" if encoding == "plain" else "1 second"}
+    encode = plain_records if encoding == "plain" else framed_records(registry)
+    if every_file:
+        return _publish_by_file(stream, registry, results, f"running_counts_{encoding}", checkpoint, trigger,
+                                encode, label)
     tweets = valid_tweets(stream, registry, ["hashtags"])
     counts = (occurrences(tweets.select(F.col("tweet.hashtags").alias("hashtags")), keep=[])
               .groupBy("hashtag").agg(F.count(F.lit(1)).alias("count")))
-    return _publish(counts, results, f"running_counts_{encoding}", checkpoint,
-                    trigger or {"processingTime": "5 seconds" if encoding == "plain" else "1 second"},
-                    ["hashtag"], plain_records if encoding == "plain" else framed_records(registry), label)
+    return _publish(counts, results, f"running_counts_{encoding}", checkpoint, trigger, ["hashtag"], encode, label)
+
+
+def _publish_by_file(stream: DataFrame, registry: dict[int, dict], results: Topic, name: str, checkpoint: str,
+                     trigger: dict, encode: Callable[[DataFrame], DataFrame], label: str | None) -> StreamingQuery:
+    """Publish every hashtag's total after each landed file that changes it, in the order of the files.
+
+    The totals at the end of a micro-batch are kept beside the results, for the next one.
+    """
+    file = ["landed", "file"]
+    tweets = valid_tweets(stream.select("*", F.col("_metadata.file_modification_time").alias("landed"),
+                                        F.col("_metadata.file_path").alias("file")), registry, ["hashtags"])
+    tags = occurrences(tweets.select(*file, F.col("tweet.hashtags").alias("hashtags")))
+    totals = VersionedTable(results.spark, f"{results.path}/totals")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        added = batch.groupBy(*file, "hashtag").agg(F.count(F.lit(1)).alias("n"))
+        earlier = totals.read(before=batch_id)
+        if earlier is not None:  # without a file, they come first
+            added = added.unionByName(earlier.withColumnRenamed("count", "n"), allowMissingColumns=True)
+        so_far = Window.partitionBy("hashtag").orderBy(*file).rowsBetween(Window.unboundedPreceding, 0)
+        counts = added.select(*file, "hashtag", F.sum("n").over(so_far).alias("count")).persist()
+        updates = counts.where("file is not null")
+        results.publish(encode(updates), batch_id, [*file, "hashtag"])
+        totals.commit(counts.groupBy("hashtag").agg(F.max("count").alias("count")), batch_id)
+        if label:
+            print_updates(updates, label)
+        counts.unpersist()
+
+    return _start(tags, name, checkpoint, step, trigger)
 
 
 def start_quarantine(spark: SparkSession, topic_path: str, registry: dict[int, dict],

@@ -198,3 +198,16 @@ def test_final_windows_are_ranked_once_and_forgotten(spark, sf_dir, tmp_path):
     assert final == [("a", 1, 2), ("b", 2, 1)]
     still_open = spark.read.format("statestore").option("stateVarName", "counts").load(state)
     assert {r.list_element.hashtag for r in still_open.collect()} == {"c", "d"}
+
+
+def test_many_files_at_once_publish_the_same_updates_as_one_by_one(spark, split_topic, sf_dir, tmp_path):
+    registry = load_registry(read_registry(spark, sf_dir))
+    found = []
+    for name, how in (("single", {"max_files_per_trigger": 1}), ("whole", {"every_file": True}),
+                      ("resumed", {"every_file": True, "max_files_per_trigger": 1})):
+        results = Topic(spark, str(tmp_path / name))
+        jobs.run(jobs.start_running_counts(spark, split_topic, registry, results, str(tmp_path / f"{name}-c"),
+                                           trigger=NOW, label=None, **how))
+        found.append({tuple(r) for r in results.read().select("partition", "offset", "hashtag", "count").collect()})
+        assert results.has(1) == (name != "whole")
+    assert found[0] == found[1] == found[2]
