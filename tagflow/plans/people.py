@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagflow.operators.adoption import adoptions
 from tagflow.operators.graph import chain_roots, pagerank
 from tagflow.operators.hashtags import occurrences
 from tagflow.operators.ranking import top_n_global
@@ -109,7 +110,7 @@ def hashtag_spreaders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accounts whose hashtags were taken over by authors who mention them.
 
     An author takes a hashtag over from everyone they ever mention who used it before them.
-    Only first uses and distinct mentions are joined, so repeated posting costs nothing.
+    Only first uses and distinct mentions are matched, so repeated posting costs nothing.
     """
     archive = read_table(spark, sf_dir, "tweet_archive")
     author = F.col("user.id").alias("user_id")
@@ -117,10 +118,8 @@ def hashtag_spreaders(spark: SparkSession, sf_dir: str) -> DataFrame:
              .groupBy("user_id", "hashtag").agg(F.min("timestamp").alias("at")))
     talks = (archive.select(author, F.explode("mentions.id").alias("source_id"))
              .where("user_id <> source_id").distinct())
-    earlier = first.select(F.col("user_id").alias("source_id"), "hashtag", F.col("at").alias("source_at"))
-    taken = first.join(talks, "user_id").join(earlier, ["source_id", "hashtag"]).where("source_at < at")
-    return taken.groupBy(F.col("source_id").alias("user_id")).agg(
-        F.count(F.lit(1)).alias("adoptions"), F.count_distinct("user_id").alias("adopters"),
+    return adoptions(talks, first).groupBy(F.col("source_id").alias("user_id")).agg(
+        F.sum("n").alias("adoptions"), F.count_distinct("user_id").alias("adopters"),
         F.count_distinct("hashtag").alias("hashtags"))
 
 
