op13_exact_negatives: pass over rows that cannot be among the best

Symptom: Mining hard negatives spent most of its CPU in Python, 385 of 509 seconds per input GB.
Evidence: For 513 anchors and 1000 rows, choosing the best took about 84 ms and scoring 55 ms: every batch was partly sorted anew for each anchor and positive, scores of 64 components used three primes where their lengths allow two, and 1024 anchors at once overflowed the processor's cache.
Fix: Remember the score of the last row kept for each choice and drop lower ones before sorting, bound scores by the length of the vectors, and score 128 anchors at a time.
Effect: at 0.6 GB of input CPU 158 -> 153 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 2639 -> 674 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 141 -> 29 s, peak JVM execution memory of a task 86 -> 86 MB; with hot keys, at 0.6 GB of input CPU 139 -> 117 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -25,8 +25,7 @@ from tagflow.session import checkpoint_root
 EXACT = 1 << 24       # single precision holds every whole number up to here
 SEGMENT = 4096        # columns multiplied before the next reduction
 BLOCK_VALUES = 1 << 20  # components of all anchors in a block, which bounds what is broadcast
-TILE = 1024           # anchors scored at once
-BUFFER = 1 << 20      # rows gathered before all but the best are dropped
+TILE = 128            # anchors scored at once; with a batch of rows, their scores fit a processor's cache
 
 
 def residue_primes(width: int, largest_score: int) -> list[int]:
@@ -42,6 +41,11 @@ def residue_primes(width: int, largest_score: int) -> list[int]:
     return found
 
 
+def score_bound(width: int, length: float) -> int:
+    """No score is larger if no scaled vector is longer than ``length`` before it is rounded to whole numbers."""
+    return int((length + width ** 0.5) ** 2 * (1 + 1e-9)) + 1
+
+
 def centred(values: np.ndarray, prime: int) -> np.ndarray:
     """Residues between minus and plus half the prime; exact for whole numbers below 2^53."""
     return values - prime * np.rint(values / prime)
@@ -70,9 +74,10 @@ def exact_scores(left: list[np.ndarray], right: list[np.ndarray], primes: list[i
 
 def strongest(scores: np.ndarray, allowed: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Where each row has its ``count`` largest allowed scores, with all ties of the last."""
-    if scores.shape[1] > count:
-        masked = np.where(allowed, scores, np.iinfo(np.int64).min)
-        allowed = allowed & (scores >= np.partition(masked, -count, axis=1)[:, -count, None])
+    many = np.count_nonzero(allowed, axis=1) > count
+    if many.any():  # only these rows have anything to drop
+        masked = np.where(allowed[many], scores[many], np.iinfo(np.int64).min)
+        allowed[many] &= masked >= np.partition(masked, -count, axis=1)[:, -count, None]
     return np.nonzero(allowed)
 
 
@@ -84,6 +89,12 @@ def best(found: np.ndarray, count: int) -> np.ndarray:
     return found[:, place - np.maximum.accumulate(np.where(first, place, 0)) < count]
 
 
+def last_places(found: np.ndarray, count: int) -> np.ndarray:
+    """Of the rows that ``best`` returns, those in place ``count`` of their key."""
+    keys = found[0]
+    return found[:, count - 1:][:, keys[count - 1:] == keys[:max(0, len(keys) - count + 1)]]
+
+
 def vectors_of(batch: pa.RecordBatch, width: int, scale: float) -> np.ndarray:
     """Scaled whole-number components; vectors shorter than ``width`` end in zeros."""
     column = batch.column("vector")
@@ -94,8 +105,8 @@ def vectors_of(batch: pa.RecordBatch, width: int, scale: float) -> np.ndarray:
 
 
 def search(rows: DataFrame, anchors: dict, width: int, scale: float, primes: list[int], count: int,
-           choose: Callable[[np.ndarray, np.ndarray, slice], list[np.ndarray]]) -> DataFrame:
-    """The ``count`` best rows for each of the choices that ``choose`` gives an anchor.
+           choices: int, choose: Callable[[np.ndarray, np.ndarray, slice], list[np.ndarray]]) -> DataFrame:
+    """The ``count`` best rows for each of the ``choices`` that ``choose`` gives an anchor.
 
     ``choose`` gets the scores of some anchors, and whether labels agree, and returns a mask
     of the rows allowed for each choice. Returns (anchor, choice, vec_id, score, rank), the
@@ -107,6 +118,8 @@ def search(rows: DataFrame, anchors: dict, width: int, scale: float, primes: lis
         known = shared.value
         sides = residues(known["values"], primes)
         kept = [np.empty((3, 0), np.int64)]
+        # Once a choice has ``count`` rows, others matter only if they score as much as its last.
+        least = np.full((choices, len(known["ids"])), np.iinfo(np.int64).min)
         for batch in batches:
             ids, labels = batch.column("vec_id").to_numpy(), batch.column("label").to_numpy()
             own = residues(vectors_of(batch, width, scale), primes)
@@ -115,10 +128,12 @@ def search(rows: DataFrame, anchors: dict, width: int, scale: float, primes: lis
                 scores = exact_scores([s[tile] for s in sides], own, primes)
                 other = known["ids"][tile, None] != ids
                 for choice, allowed in enumerate(choose(scores, known["labels"][tile, None] == labels, tile)):
-                    a, b = strongest(scores, allowed & other, count)
+                    a, b = strongest(scores, allowed & other & (scores >= least[choice, tile, None]), count)
                     kept.append(np.stack([choice * len(known["ids"]) + at + a, scores[a, b], ids[b]]))
-                if sum(k.shape[1] for k in kept[1:]) > BUFFER:
+                if sum(k.shape[1] for k in kept[1:]) > kept[0].shape[1]:
                     kept = [best(np.concatenate(kept, axis=1), count)]
+                    key, score, _ = last_places(kept[0], count)
+                    least.flat[key] = score
         yield pa.RecordBatch.from_arrays([*map(pa.array, best(np.concatenate(kept, axis=1), count))],
                                          ["key", "score", "vec_id"])
 
@@ -156,12 +171,14 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     small_batches(spark)
     rows = usable(vectors)
     largest = F.max(F.greatest(F.abs(F.array_max("vector")), F.abs(F.array_min("vector"))))
-    width, largest, n = rows.agg(F.max(F.size("vector")), largest, F.count(F.when(is_anchor, 1))).first()
+    squares = F.max(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    width, largest, squares, n = rows.agg(F.max(F.size("vector")), largest, squares,
+                                          F.count(F.when(is_anchor, 1))).first()
     width = width or 1
     limit = width * int((largest or 0) * scale + 1) ** 2
     if limit >= 1 << 62:
         raise ValueError("components are too large for exact scores in 64 bits")
-    primes = residue_primes(width, limit)
+    primes = residue_primes(width, min(limit, score_bound(width, (squares or 0) ** 0.5 * scale)))
     low, high = percent
     blocks = -(-n * width // BLOCK_VALUES) or 1
     folder = f"{checkpoint_root(spark)}/hard-negatives-{uuid.uuid4().hex}"
@@ -170,7 +187,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
         part = part.to_batches()[0] if len(part) else pa.RecordBatch.from_pylist([], part.schema)
         anchors = {"ids": part.column("vec_id").to_numpy(), "labels": part.column("label").to_numpy(),
                    "values": vectors_of(part, width, scale)}
-        near = search(rows, anchors, width, scale, primes, positives, lambda _, same, tile: [same]).toPandas()
+        near = search(rows, anchors, width, scale, primes, positives, 1, lambda _, same, tile: [same]).toPandas()
         # Scores and ids of the positives, by anchor and place; ``known`` tells which exist.
         known, score, ids = (np.zeros((len(part), positives), t) for t in (bool, np.int64, np.int64))
         at = near["anchor"].to_numpy(), near["rank"].to_numpy() - 1
@@ -185,7 +202,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
             "anchor": np.repeat(np.arange(len(part)), positives), "choice": np.tile(np.arange(positives), len(part)),
             "anchor_id": np.repeat(anchors["ids"], positives), "positive_id": ids.ravel(),
             "positive_score": score.ravel()}))
-        search(rows, anchors, width, scale, primes, negatives, in_window).join(names, ["anchor", "choice"]).select(
+        search(rows, anchors, width, scale, primes, negatives, positives, in_window).join(names, ["anchor", "choice"]).select(
             "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score",
             F.col("score").alias("negative_score")).write.parquet(f"{folder}/block={block}")
     return spark.read.parquet(folder).drop("block")

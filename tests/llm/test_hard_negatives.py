@@ -63,3 +63,39 @@ def test_residues_give_exact_scores(width, size):
     primes = hard_negatives.residue_primes(width, width * size ** 2)
     found = hard_negatives.exact_scores(*(hard_negatives.residues(m.astype(float), primes) for m in (a, b)), primes)
     assert found.tolist() == (a.astype(object) @ b.astype(object).T).tolist()
+
+
+def test_score_bound_holds_and_saves_a_prime():
+    """Rounding down makes vectors longer; the bound allows for that."""
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(200, 64))
+    vectors *= 256 / np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[0] = -1e-6
+    whole = np.floor(vectors)
+    for chosen in (slice(None), slice(0, 1)):
+        bound = hard_negatives.score_bound(64, np.linalg.norm(vectors[chosen], axis=1).max())
+        assert np.abs(whole[chosen] @ whole[chosen].T).max() <= bound
+    by_component = 64 * int(np.abs(vectors).max() + 1) ** 2
+    assert len(hard_negatives.residue_primes(64, hard_negatives.score_bound(64, 256))) < len(
+        hard_negatives.residue_primes(64, by_component))
+
+
+def test_only_rows_that_can_still_be_among_the_best_are_kept(spark, monkeypatch):
+    """Rows arrive best first, many with equal scores, so what follows the first batch is left out."""
+    gathered, strongest = spark.sparkContext.accumulator(0), hard_negatives.strongest
+
+    def counted(*args):
+        found = strongest(*args)
+        gathered.add(len(found[0]))
+        return found
+
+    monkeypatch.setattr(hard_negatives, "strongest", counted)
+    rows = spark.range(4000, numPartitions=1).select(
+        F.col("id").alias("vec_id"), F.lit(1).alias("label").cast("long"),
+        F.array(F.floor((4000 - F.col("id")) / 3).cast("double")).alias("vector"))
+    anchors = {"ids": np.array([-1]), "labels": np.array([1]), "values": np.ones((1, 1))}
+    hard_negatives.small_batches(spark)
+    found = hard_negatives.search(rows, anchors, 1, 1.0, hard_negatives.residue_primes(1, 4000), 5, 1,
+                                  lambda _, same, tile: [same]).orderBy("rank")
+    assert [(r.vec_id, r.score) for r in found.collect()] == [(0, 1333), (1, 1333), (2, 1332), (3, 1332), (4, 1332)]
+    assert gathered.value == 5
