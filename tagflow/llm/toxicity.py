op4_toxicity_grammar: look up only words that begin like an insult or a threat

Symptom: Scoring documents for toxicity took 357 of 405 CPU seconds per input GB in Python, nearly all of it in one stage.
Evidence: Every word of every clause was looked up and remembered, though few texts hold an attack; 9000 documents filled the memory of words with 397,246 entries.
Fix: Compare the first three letters of a text's words with those of known insults and threats, look up only words that match, and read only the clauses that hold an attack.
Effect: at 0.6 GB of input CPU 456 -> 394 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.44 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 39 -> 39 MB; at 6 GB of input CPU 2959 -> 1211 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 24.23 -> 24.23 GB, longest task 64 -> 21 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 294 -> 211 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -62,6 +62,7 @@ TRAINING_ROWS = 12_000
 THRESHOLD = 0.3
 THREAT_LOGIT = 1.0   # a text with a plain threat scores 0.73 at least
 LONGEST_KEPT = 64    # letters of a word whose reading is remembered
+START = 3            # letters by which words are told apart that cannot be attacks; no stem is shorter
 
 
 Machine = list[list[tuple[int, int]]]  # for each state and symbol, the next state and the output
@@ -121,6 +122,11 @@ def _targets_ahead(symbols: list[int]) -> list[int]:
     return found[::-1]
 
 
+def _start(word: str) -> str:
+    """How a word begins, the same for any case and for both forms of small sigma."""
+    return word[:START].lower().replace("’", "'").replace("ς", "σ")[:START]
+
+
 @dataclass
 class Model:
     """Learned insults with their strengths, and the weights of the kinds of match."""
@@ -130,6 +136,10 @@ class Model:
     bias: float = -2.0
     weights: list[float] = field(default_factory=lambda: list(PRIOR))
     known: dict[str, tuple[int, float]] = field(default_factory=dict, repr=False)
+    harmless: set[str] = field(default_factory=set, repr=False)  # beginnings that no attack has
+
+    def __post_init__(self) -> None:
+        self.starts = {_start(term) for term in (*self.words, *self.stems, *THREATS.split())}
 
     def read(self, word: str) -> tuple[int, float]:
         """The lexicon transducer: a word's symbol and learned strength."""
@@ -149,6 +159,16 @@ class Model:
                 self.known[word] = found
         return found
 
+    def attack_words(self, words: list[str]) -> set[str]:
+        """The insults and threats among some words; only words that begin like one are looked up."""
+        new = {w[:START] for w in words} - self.harmless
+        suspect = {start for start in new if _start(start) in self.starts}
+        if len(self.harmless) > 1 << 16:
+            self.harmless.clear()
+        self.harmless |= new - suspect
+        found = [(w, *self.read(w)) for w in words if w[:START] in suspect]
+        return {w for w, symbol, strength in found if strength or symbol == THREAT}
+
     def attacks(self, text: str) -> tuple[np.ndarray, int]:
         """Summed strength of the attacks of each kind, and the number of plain threats.
 
@@ -156,11 +176,12 @@ class Model:
         Plain threats are aimed, and neither negated nor reported.
         """
         total, threats = np.zeros(len(KINDS)), 0
-        for clause in CLAUSES.split(text):
-            words = list(map(self.read, WORDS.findall(clause)))
-            if not any(strength or symbol == THREAT for symbol, strength in words):
+        attacking = self.attack_words(WORDS.findall(text))
+        for clause in CLAUSES.split(text) if attacking else ():
+            found_words = WORDS.findall(clause)
+            if attacking.isdisjoint(found_words):
                 continue
-            state = 0
+            words, state = list(map(self.read, found_words)), 0
             for (symbol, strength), ahead in zip(words, _targets_ahead([symbol for symbol, _ in words])):
                 state, found = GRAMMAR[state][symbol]
                 victim, kind = divmod(found, len(KINDS))

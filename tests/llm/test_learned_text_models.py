@@ -63,6 +63,25 @@ def test_threats_count_whatever_the_labels_say(spark):
     assert [t for t, flagged in toxic.items() if flagged] == [*list(toxic)[:5], "snorkface"]
 
 
+def test_words_that_begin_like_no_attack_are_not_looked_up(monkeypatch):
+    """Made-up texts; every clause counts as if all of its words had been looked up."""
+    model, asked, read = toxicity.Model({"zorgface": 1.0, "ΒΛΑΣ".lower(): 2.0}, {"snork": 1.5}), set(), toxicity.Model.read
+    monkeypatch.setattr(toxicity.Model, "read", lambda self, word: asked.add(word) or read(self, word))
+    assert model.attacks("the house and water, are (under) old trees; not a zone")[1] == 0 and not asked
+    assert model.attacks("")[0].sum() == model.attacks("12 -- '")[0].sum() == 0
+    rng = random.Random(8)
+    words = [*ENGLISH, "Zorgface", "SNORKfest", "snor", "zorgfaces", "ΒΛΑΣ", "βλας", "kill", "Killing", "killed", "you", "YOU’RE",
+             "not", "said", "don’t", "töten", "İdol", "them", "l'snork"]
+    for _ in range(300):
+        text = "".join(rng.choice(words) + rng.choice([" ", " ", " ", ", ", ". ", "-", "\n", "_", "7"]) for _ in range(12))
+        attacks = {w for w in toxicity.WORDS.findall(text)
+                   if read(model, w)[1] or read(model, w)[0] == toxicity.THREAT}
+        assert model.attack_words(toxicity.WORDS.findall(text)) == attacks
+        clauses = [model.attacks(clause) for clause in toxicity.CLAUSES.split(text)]
+        total, threats = model.attacks(text)
+        assert np.allclose(total, sum(found for found, _ in clauses)) and threats == sum(n for _, n in clauses)
+
+
 def test_composed_grammar_equals_its_machines():
     """The one transition table against every machine run on its own."""
     rng = random.Random(6)
